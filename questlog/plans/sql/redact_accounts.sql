@@ -1,6 +1,6 @@
 -- Credentials with non-empty secret values masked.
 SELECT id, platform, external_id,
-       map_from_entries(list_transform(map_entries(credentials), e -> struct_pack(
+       map_from_entries(list_transform(map_entries(credentials), lambda e: struct_pack(
          key := e.key,
          value := CASE WHEN e.value IS NOT NULL AND e.value <> '' AND (
                         (platform IN ('steam', 'retroachievements', 'guildwars2') AND e.key = 'api_key')

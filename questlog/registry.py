@@ -6,13 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from questlog.plans import accounts, activity, enrich, guides, leaderboard, library, statistics, sync
+from questlog.plans import (accounts, activity, dedupe, enrich, guides, leaderboard, library, statistics,
+                            sync)
 
 Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    modules = [leaderboard, statistics, activity, library, sync, accounts, enrich, guides]
+    modules = [leaderboard, statistics, activity, library, sync, accounts, enrich, guides, dedupe]
     out: dict[str, Job] = {}
     for module in modules:
         for attr in dir(module):
