@@ -61,7 +61,7 @@ def month_start(ts: Column) -> Column:
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:
     """Unix seconds to timestamp; 0 or NULL gives NULL."""
-    s = F.try_cast(seconds.cast("string"), "double").cast("long")
+    s = seconds.cast("string").try_cast("double").cast("long")
     return F.when(s.isNotNull() & (s != 0), F.timestamp_seconds(s))
 
 

@@ -1,8 +1,10 @@
 """Unicode normalisation, the one text operation Spark has no built-in for."""
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -16,3 +18,7 @@ def _nfkd(values: pd.Series) -> pd.Series:
 def nfkd(col: Column) -> Column:
     """NFKD compatibility decomposition (Arrow-batched, vectorised per batch)."""
     return _nfkd(col)
+
+
+# Ship this module with the task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

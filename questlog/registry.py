@@ -6,14 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from questlog.plans import (accounts, activity, dedupe, enrich, guides, leaderboard, library, statistics,
-                            sync)
+from questlog.plans import (accounts, activity, awards, dedupe, enrich, guides, leaderboard, library,
+                            statistics, sync)
+from questlog.sources import html, landed
 
 Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    modules = [leaderboard, statistics, activity, library, sync, accounts, enrich, guides, dedupe]
+    modules = [leaderboard, statistics, activity, library, sync, accounts, enrich, guides, dedupe, awards,
+               landed, html]
     out: dict[str, Job] = {}
     for module in modules:
         for attr in dir(module):
