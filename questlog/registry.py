@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from questlog.plans import (accounts, activity, awards, dedupe, enrich, guides, leaderboard, library,
                             statistics, sync)
 from questlog.sources import html, landed
+from questlog.streaming import feeds, unlock_state
 
 Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     modules = [leaderboard, statistics, activity, library, sync, accounts, enrich, guides, dedupe, awards,
-               landed, html]
+               landed, html, feeds, unlock_state]
     out: dict[str, Job] = {}
     for module in modules:
         for attr in dir(module):

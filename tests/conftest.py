@@ -13,9 +13,9 @@ from questlog.session import build_session  # noqa: E402
 def spark():
     session = build_session("local[4]", 4, app_name="questlog-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         import tempfile
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="questlog-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="questlog-ckpt-"))
     yield session
 
 
