@@ -20,7 +20,7 @@ def jobs() -> dict[str, Job]:
     out: dict[str, Job] = {}
     for module in modules:
         for attr in dir(module):
-            if attr.endswith("_job"):
+            if attr.endswith("_job") and attr != "table_job":
                 out[attr[: -len("_job")]] = getattr(module, attr)
     return out
 
