@@ -20,7 +20,8 @@ SIDE_EFFECT_JOBS = {"merge_games", "merge_user_games", "merge_achievements", "me
                     "apply_sync_outcomes", "apply_staged_sync", "cascade_delete", "user_export",
                     "validate_model_tables", "enrich_catalog", "attach_guide_links", "refresh_guide_links",
                     "resolve_duplicates", "normalize_landed_responses", "recent_unlocks", "family_activity",
-                    "live_activity_counts", "stream_unlock_state"}
+                    "live_activity_counts", "stream_unlock_state", "incremental_sync", "backfill_icons",
+                    "icon_coverage"}
 
 
 def plan_text(df) -> str:
