@@ -35,10 +35,29 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_CODE_TAG: str | None = None
+
+
+def code_tag() -> str:
+    """Hash of the package source: state written by other code is never reused."""
+    global _CODE_TAG
+    if _CODE_TAG is None:
+        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        digest = hashlib.sha1()
+        for folder, _, files in sorted(os.walk(package)):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    with open(os.path.join(folder, name), "rb") as handle:
+                        digest.update(name.encode())
+                        digest.update(handle.read())
+        _CODE_TAG = digest.hexdigest()[:10]
+    return _CODE_TAG
+
+
 def dataset_root(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    """State folder for one job over one input folder."""
+    """State folder for one job over one input folder, under this code version."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/questlog/{purpose}/{tag}"
+    return f"{work_root(spark)}/questlog/{code_tag()}/{purpose}/{tag}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -94,11 +113,20 @@ class TableStore:
 
 
 def fingerprint(df: DataFrame) -> str:
-    """Order-independent content hash of a DataFrame (one aggregate job).
+    """Identity of a DataFrame's input, used as the version id of a round so
+    that replaying the same input maps to the same, committed, version.
 
-    Used as the version id of a round so that replaying the same input maps
-    to the same, already committed, version.
+    For file-based inputs this is the hash of the sorted input file list (no
+    data is read; table files are immutable, new data arrives as new files).
+    Frames built in memory fall back to an order-independent content hash
+    (one aggregate job).
     """
+    try:
+        files = sorted(df.inputFiles())
+    except Exception:
+        files = []
+    if files:
+        return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
     row = df.agg(F.count(F.lit(1)).alias("n"),
                  F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
     return hashlib.sha1(f"{row.n}:{row.h}".encode()).hexdigest()[:16]
