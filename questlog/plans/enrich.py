@@ -196,6 +196,33 @@ def reset_enrichment(t: Tables, providers=PROVIDERS, platform: str | None = None
     return g.select("id", igdb.alias("igdb_id"), sgdb.alias("sgdb_cover_url"), *hl)
 
 
+def clear_guide_links(t: Tables, game_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Forget the guide links of the games in ``game_ids`` (column ``id``) so
+    they are fetched again: their achievements lose guide_url, the games lose
+    guide_url and the fetch stamp. Returns (next games, next achievements)."""
+    ids = game_ids.select("id").distinct().withColumn("_clear", F.lit(True))
+    g = t.platform_games.join(ids, "id", "left")
+    clear = F.col("_clear").isNotNull()
+    games = g.withColumn("guide_url", F.when(clear, F.lit(None).cast("string")).otherwise(F.col("guide_url"))) \
+        .withColumn("guide_links_fetched_at",
+                    F.when(clear, F.lit(None).cast("timestamp")).otherwise(F.col("guide_links_fetched_at"))) \
+        .drop("_clear")
+    a = t.achievements.join(ids.withColumnRenamed("id", "platform_game_id"), "platform_game_id", "left")
+    ach = a.withColumn("guide_url", F.when(F.col("_clear").isNotNull(), F.lit(None).cast("string"))
+                       .otherwise(F.col("guide_url"))).drop("_clear")
+    return (games.select(*[f.name for f in SCHEMAS["platform_games"]]),
+            ach.select(*[f.name for f in SCHEMAS["achievements"]]))
+
+
+def pin_covers(t: Tables, overrides: DataFrame) -> DataFrame:
+    """Catalogue with backdrops pinned by hand: ``overrides`` holds
+    (platform_game_id, url); a pinned url replaces sgdb_cover_url."""
+    pins = pick_min(overrides, ["platform_game_id"], ["url"], ["url"]).withColumnRenamed("platform_game_id", "id")
+    return (t.platform_games.join(pins, "id", "left")
+            .withColumn("sgdb_cover_url", F.coalesce(F.col("url"), F.col("sgdb_cover_url"))).drop("url")
+            .select(*[f.name for f in SCHEMAS["platform_games"]]))
+
+
 # Guide sites key game pages by a slug of the title; a few titles need a
 # known slug (platform, loose name key) -> slug.
 GUIDE_GAME_TEMPLATES = {
