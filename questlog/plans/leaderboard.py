@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questlog.functions.rarity import rarity_score, rarity_tier
 from questlog.functions.text import contains_literal_ci
+from questlog.operators.paging import global_positions, positions_within
 from questlog.plans.common import (account_owner, game_dim, requester_id, unlocked_states,
                                    visible_user_rows, window_start)
 from questlog.sources.model import Tables, table_job
@@ -79,15 +80,16 @@ def leaderboard_rank(t: Tables, requester: int | None = None, platform: str | No
                      since=None, as_of=None, metric: str = "rarity_points") -> DataFrame:
     """Distinct 1-based positions by one leaderboard metric.
 
-    The visible set is one row per visible user (a bounded, already
-    aggregated set), so a single global ordering is cheap.
+    Positions come from a distributed total order (range-partitioned sort
+    plus per-partition offsets), so ranking every visible user never pulls
+    all of them into one task.
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
     board = leaderboard(t, requester, platform, since, as_of)
-    w = Window.orderBy(F.col(metric).desc(), F.col("rarity_points").desc(), F.col("user_id").asc())
-    return board.select("user_id", F.col(metric).alias("metric_value"),
-                        F.row_number().over(w).cast("int").alias("rank"))
+    ranked = global_positions(board, [F.col(metric).desc(), F.col("rarity_points").desc(),
+                                      F.col("user_id").asc()], "rank")
+    return ranked.select("user_id", F.col(metric).alias("metric_value"), F.col("rank").cast("int"))
 
 
 def _owner_rows(t: Tables, requester: int | None, platform: str | None) -> DataFrame:
@@ -119,12 +121,13 @@ def shared_games(t: Tables, requester: int | None = None, platform: str | None =
     per game would put all of a hit title's owners in one value.
     """
     rows = _shared(t, requester, platform)
-    w = Window.partitionBy("platform_game_id").orderBy(
-        F.col("completion_pct").desc_nulls_last(), F.col("user_id"), F.col("linked_account_id"))
-    return rows.select("platform_game_id", "game_name", "platform", "user_id",
-                       "linked_account_id", "earned", "total", "completion_pct",
-                       "last_played_at", "last_activity", F.col("owners").cast("long").alias("owners"),
-                       F.row_number().over(w).cast("int").alias("player_order"))
+    ordered = positions_within(rows, ["platform_game_id"],
+                               [F.col("completion_pct").desc_nulls_last(), F.col("user_id"),
+                                F.col("linked_account_id")], "player_order")
+    return ordered.select("platform_game_id", "game_name", "platform", "user_id",
+                          "linked_account_id", "earned", "total", "completion_pct",
+                          "last_played_at", "last_activity", F.col("owners").cast("long").alias("owners"),
+                          "player_order")
 
 
 def closest_race(t: Tables, requester: int | None = None, platform: str | None = None,
