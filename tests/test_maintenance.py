@@ -54,3 +54,22 @@ def test_latest_runs_and_accounts_in_error(spark):
     assert [r.id for r in runs] == list(range(12, 2, -1))
     err = accounts.accounts_in_error(t).collect()
     assert len(err) == 1 and len(err[0].last_error) == 500 and err[0].credentials == {"api_key": "••••••"}
+
+
+def test_validation_finds_every_rule(spark):
+    t = tables(spark, users=[user(1, name="a"), user(2, name="a"), {"id": 3, "username": None, "share_stats": True}],
+               linked_accounts=[account(10, 1, external_id="x"), account(11, 1, external_id="x"), account(12, 99),
+                                account(13, None, external_id=None)],
+               platform_games=[game(100), {"id": 101, "platform": "steam", "platform_app_id": "100", "name": None,
+                                           "total_achievements": 0}],
+               achievements=[achievement(1, 100), achievement(2, 555)],
+               user_games=[library(10, 100, 1, 1), library(10, 100, 1, 1), library(77, 100, 0, 1)],
+               user_achievements=[unlock(10, 1), unlock(10, 9)])
+    got = {(r.table_name, r.rule, r.row_ref) for r in accounts.validate_model_tables(t).collect()}
+    assert got == {("users", "dup_key", "1"), ("users", "dup_key", "2"), ("users", "null_required", "3"),
+                   ("linked_accounts", "dup_key", "10"), ("linked_accounts", "dup_key", "11"),
+                   ("linked_accounts", "orphan", "12"), ("linked_accounts", "null_required", "13"),
+                   ("platform_games", "dup_key", "100"), ("platform_games", "dup_key", "101"),
+                   ("platform_games", "null_required", "101"), ("achievements", "orphan", "2"),
+                   ("user_games", "dup_key", "10:100"), ("user_games", "orphan", "77:100"),
+                   ("user_achievements", "orphan", "10:9")}
