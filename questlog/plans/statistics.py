@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from questlog.functions.numbers import exact_mean_1dp, exact_pct, round_half_up_int, tenths
-from questlog.functions.rarity import TIERS, rarity_tier, tier_flag, tier_order
+from questlog.functions.numbers import exact_mean_1dp, exact_pct, tenths
+from questlog.functions.rarity import TIERS, tier_flag
 from questlog.functions.timeutil import as_date
 from questlog.operators.islands import day_runs, longest_run
 from questlog.operators.paging import top_k
-from questlog.plans.common import account_owner, game_dim, timed_unlocks, unlocked_states
+from questlog.plans.common import account_owner, timed_unlocks, unlocked_states
 from questlog.sources.model import Tables, table_job
 
 
