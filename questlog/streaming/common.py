@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.session import ensure_utc
 from questlog.sources.model import SCHEMAS, table_path
-from questlog.sources.store import TableStore, dataset_root
+from questlog.sources.store import dataset_root
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,37 +38,50 @@ def run_available(query) -> None:
         raise query.exception()
 
 
-class UpsertSink:
-    """``foreachBatch`` sink keeping one row per key in a versioned table.
+class BucketedUpsertSink:
+    """``foreachBatch`` sink keeping one row per key in a table updated in place.
 
-    Each micro-batch's updated rows replace the same keys of the previous
-    version (anti join plus union) and the result is committed as version
-    ``batch_id``. A replayed batch finds its version committed and does
-    nothing, so together with the stream checkpoint every batch is applied
-    exactly once, and readers only ever see whole versions.
+    The table is partitioned by a hash bucket of the key. Each micro-batch
+    rewrites only the buckets its updated keys fall in (dynamic partition
+    overwrite): the bucket's current rows minus the updated keys, plus the
+    updated rows. Work per batch grows with the batch, not with the table.
+
+    The rows a stateful aggregation emits in update mode are the full latest
+    value of each key, so applying a batch twice gives the same table: a
+    batch replayed after a failure, or stopped half-way through its write,
+    converges to the right state.
     """
 
-    def __init__(self, store: TableStore, table: str, keys: list[str]):
-        self.store = store
-        self.table = table
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int | None = None):
+        self.spark = spark
+        self.path = path
         self.keys = keys
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    @staticmethod
-    def version(batch_id: int) -> str:
-        return f"{batch_id:012d}"
-
-    def latest(self) -> DataFrame | None:
-        versions = self.store.committed_versions()
-        return self.store.read(self.table, versions[-1]) if versions else None
+    def read(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        version = self.version(batch_id)
-        if self.store.is_committed(version):
-            return
-        current = self.latest()
-        nxt = batch if current is None else (
-            current.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch))
-        self.store.publish(version, {self.table: nxt})
+        rows = batch.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")).persist()
+        try:
+            # At most ``buckets`` values: the bucket ids this batch touches.
+            touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            current = self.read()
+            merged = rows
+            if current is not None:
+                kept = (current.filter(F.col("bucket").isin(touched))
+                        .join(rows.select(*self.keys, "bucket"), self.keys + ["bucket"], "left_anti"))
+                # Reliable checkpoint: the rewrite must not read the files it replaces.
+                merged = kept.unionByName(rows).checkpoint()
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(self.path))
+        finally:
+            rows.unpersist()
 
 
 def stream_root(spark: SparkSession, data_dir: str, name: str) -> str:

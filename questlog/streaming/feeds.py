@@ -9,8 +9,9 @@ from questlog.functions.timeutil import as_datetime, ts_literal
 from questlog.operators.paging import top_k
 from questlog.plans.common import visible_user_rows
 from questlog.sources.model import SCHEMAS, Tables
-from questlog.sources.store import TableStore
-from questlog.streaming.common import UpsertSink, event_table, run_available, stream_root, table_stream
+from questlog.sources.store import ensure_checkpoint_dir
+from questlog.streaming.common import (BucketedUpsertSink, event_table, run_available, stream_root,
+                                      table_stream)
 
 RECENT_PER_USER = 15
 FAMILY_FEED_SIZE = 30
@@ -70,18 +71,19 @@ def live_activity_counts_job(spark: SparkSession, data_dir: str, files_per_batch
 
     Replays are dropped by a streaming deduplication on every column except
     the arrival sequence; the day aggregate is emitted in update mode, and
-    each micro-batch's changed days are upserted into a versioned table, so
-    a day updates when late events arrive and a restart resumes from the
-    checkpointed state.
+    each micro-batch's changed days are upserted in place into the counts
+    table, so a day updates when late events arrive and a restart resumes
+    from the checkpointed state.
     """
     root = stream_root(spark, data_dir, "live_activity_counts")
-    sink = UpsertSink(TableStore(spark, f"{root}/state"), "counts", ["user_id", "day"])
+    ensure_checkpoint_dir(spark)
+    sink = BucketedUpsertSink(spark, f"{root}/table", ["user_id", "day"])
     stream = table_stream(spark, data_dir, "unlock_events", files_per_batch)
     query = (live_counts(stream).writeStream.outputMode("update")
              .option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(sink).trigger(availableNow=True).start())
     run_available(query)
-    latest = sink.latest()
+    latest = sink.read()
     if latest is None:
         return spark.createDataFrame([], "user_id long, day date, unlocks long, points long")
     return latest.select("user_id", "day", F.col("unlocks").cast("long"), F.col("points").cast("long"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.sources.store import TableStore
-from questlog.streaming.common import UpsertSink, run_available, stream_root, table_stream
+from questlog.sources.store import ensure_checkpoint_dir
+from questlog.streaming.common import BucketedUpsertSink, run_available, stream_root, table_stream
 
 STATE_KEY = ["account_id", "platform", "platform_app_id", "platform_ach_id"]
 
@@ -27,17 +27,18 @@ def latest_state(staged: DataFrame) -> DataFrame:
 
 def stream_unlock_state_job(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the latest unlock state per key while staged rows stream in; each
-    micro-batch's changed keys are upserted into a versioned state table."""
+    micro-batch's changed keys are upserted in place into the state table."""
     root = stream_root(spark, data_dir, "unlock_state")
-    sink = UpsertSink(TableStore(spark, f"{root}/state"), "unlock_state", STATE_KEY)
+    ensure_checkpoint_dir(spark)
+    sink = BucketedUpsertSink(spark, f"{root}/table", STATE_KEY)
     stream = table_stream(spark, data_dir, "stg_achievements", files_per_batch)
     query = (latest_state(stream).writeStream.outputMode("update")
              .option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(sink).trigger(availableNow=True).start())
     run_available(query)
-    latest = sink.latest()
+    latest = sink.read()
     if latest is None:
         return spark.createDataFrame([], "account_id long, platform string, platform_app_id string, "
                                          "platform_ach_id string, unlocked boolean, unlocked_at timestamp, "
                                          "fetched_at timestamp")
-    return latest
+    return latest.select(*STATE_KEY, "unlocked", "unlocked_at", "fetched_at")
