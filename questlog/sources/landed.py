@@ -57,9 +57,22 @@ def _parsed(df: DataFrame, schema: str) -> DataFrame:
     return df.withColumn("j", F.from_json(F.col("body"), schema))
 
 
-def _latest_body(df: DataFrame) -> DataFrame:
-    """The latest response per (account, request) with its body."""
-    return pick_max(df, ["account_id", "request_key"], ["fetched_at", "page"], ["body"])
+def _response_version() -> Column:
+    """Order of responses to one request: fetch time, page, then a body hash
+    so that replayed responses with equal times still order totally."""
+    return F.struct(F.col("fetched_at"), F.col("page"), F.xxhash64("body").alias("h"))
+
+
+def _latest_entries(df: DataFrame, entries: DataFrame) -> DataFrame:
+    """Keep only the entries that come from the latest response per (account,
+    request). ``entries`` carries the ``_v`` response version of its row.
+
+    The latest version is found from small columns only and the filter is a
+    join on them, so response bodies are parsed where they are read and
+    never shuffled.
+    """
+    latest = (df.groupBy("account_id", "request_key").agg(F.max(_response_version()).alias("_v")))
+    return entries.join(latest, ["account_id", "request_key", "_v"], "left_semi")
 
 
 # ---------------------------------------------------------------- Steam
@@ -75,20 +88,22 @@ def ingest_steam(t: Tables) -> DataFrame:
                        F.explode("j.playerstats.achievements").alias("a"))
                .select("account_id", "request_key", "fetched_at", F.col("a.apiname").alias("apiname"),
                        F.col("a.achieved").alias("achieved"), F.col("a.unlocktime").alias("unlocktime")))
-    schema = _parsed(_latest_body(responses(t, "steam", "schema")),
-                     "game struct<availableGameStats struct<achievements array<struct<name string, "
-                     "displayName string, description string, icon string>>>>")
-    defs = (schema.select("account_id", "request_key",
-                          F.explode("j.game.availableGameStats.achievements").alias("d"))
-            .select("account_id", "request_key", F.col("d.name").alias("apiname"),
-                    F.col("d.displayName").alias("display_name"), F.col("d.description").alias("description"),
-                    F.col("d.icon").alias("icon_url")))
-    pct = _parsed(_latest_body(responses(t, "steam", "global_percentages")),
-                  "achievementpercentages struct<achievements array<struct<name string, percent string>>>")
-    rarity = (pct.select("account_id", "request_key",
-                         F.explode("j.achievementpercentages.achievements").alias("p"))
-              .select("account_id", "request_key", F.col("p.name").alias("apiname"),
-                      lenient_double(F.col("p.percent")).alias("rarity_pct")))
+    schema_resp = responses(t, "steam", "schema")
+    schema = _parsed(schema_resp, "game struct<availableGameStats struct<achievements array<struct<name string, "
+                                  "displayName string, description string, icon string>>>>")
+    defs = _latest_entries(schema_resp, schema.select(
+        "account_id", "request_key", _response_version().alias("_v"),
+        F.explode("j.game.availableGameStats.achievements").alias("d")))
+    defs = defs.select("account_id", "request_key", F.col("d.name").alias("apiname"),
+                       F.col("d.displayName").alias("display_name"), F.col("d.description").alias("description"),
+                       F.col("d.icon").alias("icon_url"))
+    pct_resp = responses(t, "steam", "global_percentages")
+    pct = _parsed(pct_resp, "achievementpercentages struct<achievements array<struct<name string, percent string>>>")
+    rarity = _latest_entries(pct_resp, pct.select(
+        "account_id", "request_key", _response_version().alias("_v"),
+        F.explode("j.achievementpercentages.achievements").alias("p")))
+    rarity = rarity.select("account_id", "request_key", F.col("p.name").alias("apiname"),
+                           lenient_double(F.col("p.percent")).alias("rarity_pct"))
     key = ["account_id", "request_key", "apiname"]
     rows = entries.join(defs, key, "left").join(rarity, key, "left")
     achieved = F.coalesce(lenient_double(F.col("achieved")), F.when(F.lower(F.col("achieved")) == "true", 1.0),
@@ -113,17 +128,21 @@ def ingest_steam_library(t: Tables) -> DataFrame:
                      F.col("g.playtime_forever").alias("playtime"), F.col("g.rtime_last_played").alias("rt")))
     detail_all = t.landed_responses.filter((F.col("platform") == "steam")
                                            & (F.col("endpoint") == "player_achievements"))
-    latest = pick_max(detail_all, ["account_id", "request_key"], ["fetched_at", "page"], ["status", "body"])
-    parsed = latest.withColumn("j", F.from_json(
+    # Counts are taken from every detail response where it is read; only the
+    # small per-response results are shuffled to pick the latest one.
+    parsed = detail_all.withColumn("j", F.from_json(
         F.col("body"), "playerstats struct<success string, achievements array<struct<achieved string>>>"))
     usable = ((F.col("status") == 200) & F.try_parse_json(F.col("body")).isNotNull()
               & (F.lower(F.col("j.playerstats.success")) == "true"))
     ach = F.coalesce(F.col("j.playerstats.achievements"), F.array())
-    counts = parsed.select(
-        "account_id", F.col("request_key").alias("app"),
+    per_response = parsed.select(
+        "account_id", "request_key", "fetched_at", "page", "status", F.xxhash64("body").alias("h"),
         F.when(usable, F.size(ach)).otherwise(0).alias("total"),
         F.when(usable, F.size(F.filter(ach, lambda a: F.coalesce(lenient_double(a["achieved"]), F.lit(0.0)) != 0)))
         .otherwise(0).alias("earned"))
+    counts = (pick_max(per_response, ["account_id", "request_key"], ["fetched_at", "page", "status", "h"],
+                       ["total", "earned"])
+              .withColumnRenamed("request_key", "app"))
     rows = games.join(counts, ["account_id", "app"], "left")
     return rows.select(
         "account_id", F.col("app").alias("platform_app_id"),

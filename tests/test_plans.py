@@ -50,3 +50,17 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     text = plan_text(leaderboard.score_unlocks(t))
     assert "EqualTo(unlocked,true)" in text
     assert "ReadSchema: struct<id:bigint,rarity_pct:double>" in text
+
+
+PARSER_JOBS = ["ingest_steam", "ingest_steam_library", "ingest_xbox_titles", "ingest_xbox_achievements", "ingest_psn",
+               "ingest_psn_titles", "ingest_retro", "ingest_epic", "ingest_gw2", "ingest_wargaming",
+               "ingest_exophase_games", "ingest_exophase_earned", "extract_guide_links", "extract_award_pages"]
+
+
+@pytest.mark.parametrize("name", PARSER_JOBS)
+def test_response_bodies_are_never_shuffled(spark, data_root, name):
+    text = plan_text(jobs()[name](spark, os.path.join(data_root, "sf0.1")))
+    nodes = text.split("\n\n")
+    shuffled = [n.split("\n")[0] for n in nodes if n.split("\n")[0].lstrip("(0123456789) ").startswith("Exchange")
+                and "body" in n]
+    assert shuffled == []
