@@ -4,6 +4,7 @@ filters and column pruning reaching the Parquet scan."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -59,8 +60,25 @@ PARSER_JOBS = ["ingest_steam", "ingest_steam_library", "ingest_xbox_titles", "in
 
 @pytest.mark.parametrize("name", PARSER_JOBS)
 def test_response_bodies_are_never_shuffled(spark, data_root, name):
-    text = plan_text(jobs()[name](spark, os.path.join(data_root, "sf0.1")))
-    nodes = text.split("\n\n")
-    shuffled = [n.split("\n")[0] for n in nodes if n.split("\n")[0].lstrip("(0123456789) ").startswith("Exchange")
-                and "body" in n]
-    assert shuffled == []
+    assert body_shuffles(plan_text(jobs()[name](spark, os.path.join(data_root, "sf0.1")))) == []
+
+
+def body_shuffles(text):
+    """Plan nodes that move a response body across the network: exchanges
+    with a body column, or partial aggregates whose buffer holds one."""
+    found = []
+    text = re.sub(r"xxhash64\(body#\d+, \d+\)", "hash", text)
+    for node in text.split("\n\n"):
+        head = node.split("\n")[0].lstrip("(0123456789) ")
+        if head.startswith("Exchange") and "body#" in node:
+            found.append(head)
+        if "Aggregate" in head and "partial_" in node and "body#" in node.split("Functions")[-1].split("\n")[0]:
+            found.append(head)
+    return found
+
+
+def test_body_shuffle_check_catches_a_body_carried_in_an_aggregate(spark, data_root):
+    from questlog.operators.latest import pick_max
+    t = Tables.read(spark, os.path.join(data_root, "sf0.001"))
+    plan = plan_text(pick_max(t.landed_responses, ["account_id", "request_key"], ["fetched_at"], ["body"]))
+    assert body_shuffles(plan) != []
