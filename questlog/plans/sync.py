@@ -351,6 +351,38 @@ def apply_sync_outcomes_job(spark, data_dir: str) -> DataFrame:
     return nxt.select("id", "status", "last_error", "last_synced_at")
 
 
+def announcement_events(t: Tables, announced: DataFrame, games: DataFrame | None = None,
+                        achievements: DataFrame | None = None) -> DataFrame:
+    """Announced unlocks as event-feed rows. ``seq`` continues the feed's
+    arrival order: after every existing event, accounts in id order and each
+    account's unlocks in announce order."""
+    games = t.platform_games if games is None else games
+    achievements = t.achievements if achievements is None else achievements
+    ach = achievements.select(F.col("id").alias("achievement_id"), "platform_game_id",
+                              F.col("name").alias("achievement_name"), "icon_url", "points")
+    g = games.select(F.col("id").alias("platform_game_id"), F.col("name").alias("game_name"), "platform")
+    base = t.unlock_events.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+    from questlog.operators.paging import global_positions
+    rows = announced.filter(F.col("user_id").isNotNull()).join(ach, "achievement_id").join(g, "platform_game_id")
+    ordered = global_positions(rows, [F.col("linked_account_id"), F.col("announce_order")], "_pos")
+    return ordered.select((base + F.col("_pos")).alias("seq"), "user_id", "unlocked_at", "game_name", "platform",
+                          "platform_game_id", "achievement_name", "icon_url", "points")
+
+
+def new_unlocks_job(spark, data_dir: str) -> DataFrame:
+    """Announce the unlocks of this sync: the announcement rows and the event
+    feed with them appended are published as one version keyed by the input
+    files, so a restart or replay announces nothing twice."""
+    t = Tables.read(spark, data_dir)
+    store = TableStore(spark, dataset_root(spark, data_dir, "new_unlocks"))
+    version = "".join(fingerprint(x) for x in (t.stg_achievements, t.user_achievements, t.linked_accounts,
+                                               t.unlock_events))
+    if not store.is_committed(version):
+        announced = new_unlocks(t)
+        events = t.unlock_events.unionByName(announcement_events(t, announced))
+        store.publish(version, {"announcements": announced, "unlock_events": events})
+    return store.read("announcements", version)
+
+
 changed_games_job = table_job(changed_games)
-new_unlocks_job = table_job(new_unlocks)
 union_platforms_job = table_job(union_platforms)

@@ -51,15 +51,7 @@ def sync_round(current: Tables, batch: DataFrame, round_id: int) -> dict[str, Da
                 .agg(F.count(F.lit(1)).alias("games_to_fetch")))
     report, nxt = sync.staged_round_report(t)
     announced = sync.new_unlocks(t)
-    ach = nxt["achievements"].select(F.col("id").alias("achievement_id"), "platform_game_id",
-                                     F.col("name").alias("achievement_name"), "icon_url", "points")
-    games = nxt["platform_games"].select(F.col("id").alias("platform_game_id"), F.col("name").alias("game_name"),
-                                         "platform")
-    base_seq = current.unlock_events.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-    events = (announced.filter(F.col("user_id").isNotNull()).join(ach, "achievement_id").join(games, "platform_game_id")
-              .select((base_seq + F.lit(round_id * (1 << 32)) + F.monotonically_increasing_id() + 1).alias("seq"),
-                      "user_id", "unlocked_at", "game_name", "platform", "platform_game_id", "achievement_name",
-                      "icon_url", "points"))
+    events = sync.announcement_events(t, announced, nxt["platform_games"], nxt["achievements"])
     runs = _runs(batch, round_id)
     all_runs = current.sync_runs.unionByName(runs)
     accounts = (current.linked_accounts.drop("status", "last_error", "last_synced_at")

@@ -119,3 +119,17 @@ def test_sync_outcomes(spark):
     rows = {r.id: r for r in sync.apply_sync_outcomes(t).collect()}
     assert (rows[1].status, len(rows[1].last_error), rows[1].last_synced_at) == ("error", 500, ts("2024-01-05"))
     assert rows[2].status == "connected" and rows[2].last_synced_at is None
+
+
+def test_announcement_events_continue_the_feed(spark):
+    t = tables(spark,
+               linked_accounts=[account(10, 1, last_synced_at=ts("2024-06-01")), account(11, 2, last_synced_at=ts("2024-06-01"))],
+               platform_games=[game(1, name="G")],
+               achievements=[achievement(i, 1, platform_ach_id=f"A{i}", points=i) for i in range(1, 4)],
+               unlock_events=[{"seq": 41, "user_id": 1, "unlocked_at": ts("2024-01-01"), "game_name": "G",
+                               "platform": "steam", "platform_game_id": 1}],
+               stg_achievements=[stg_ach(11, 1, "A3", "2024-06-03", at="2024-06-02"),
+                                 stg_ach(10, 1, "A2", "2024-06-03", at="2024-06-03"),
+                                 stg_ach(10, 1, "A1", "2024-06-03", at="2024-06-02")])
+    events = sync.announcement_events(t, sync.new_unlocks(t)).orderBy("seq").collect()
+    assert [(e.seq, e.user_id, e.achievement_name) for e in events] == [(42, 1, "Ach 1"), (43, 1, "Ach 2"), (44, 2, "Ach 3")]
