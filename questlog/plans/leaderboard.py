@@ -60,11 +60,13 @@ def leaderboard(t: Tables, requester: int | None = None, platform: str | None =
     if platform is not None:
         ug = ug.join(games, "platform_game_id", "left_semi")
     completed = (F.col("total_achievements") > 0) & (F.col("completion_pct") >= 100)
-    per_user_games = (ug.join(account_owner(t), "linked_account_id", "inner")
-                      .groupBy("user_id")
-                      .agg(F.count_distinct("platform_game_id").alias("games_played"),
-                           F.count_distinct(F.when(completed, F.col("platform_game_id")))
-                           .alias("games_completed")))
+    # One row per (user, game) first; two distinct counts over the raw rows
+    # would make Spark duplicate every library row (Expand).
+    per_user_game = (ug.join(account_owner(t), "linked_account_id", "inner")
+                     .groupBy("user_id", "platform_game_id").agg(F.max(completed).alias("completed")))
+    per_user_games = (per_user_game.groupBy("user_id")
+                      .agg(F.count(F.lit(1)).alias("games_played"),
+                           F.count_if(F.col("completed")).alias("games_completed")))
     users = visible_user_rows(t, requester).select("user_id", "username")
     out = (users.join(per_user_unlocks, "user_id", "left")
            .join(per_user_games, "user_id", "left"))
