@@ -54,7 +54,7 @@ def round_half_up_int(value: Column) -> Column:
 def lenient_int(text: Column) -> Column:
     """Integer from text or number that may be written as '10.0'; NULL when
     not a number. Goes through double and truncates."""
-    return text.cast("string").try_cast("double").cast("long").cast("int")
+    return text.cast("string").try_cast("double").try_cast("long").try_cast("int")
 
 
 def lenient_double(text: Column) -> Column:

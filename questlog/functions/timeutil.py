@@ -59,10 +59,15 @@ def month_start(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
+# Largest Unix second a timestamp can hold here (9999-12-31T23:59:59Z).
+MAX_EPOCH_SECONDS = 253402300799
+
+
 def epoch_seconds_to_ts(seconds: Column) -> Column:
-    """Unix seconds to timestamp; 0 or NULL gives NULL."""
-    s = seconds.cast("string").try_cast("double").cast("long")
-    return F.when(s.isNotNull() & (s != 0), F.timestamp_seconds(s))
+    """Unix seconds to timestamp; 0, NULL, non-numeric or out-of-range values give NULL."""
+    s = seconds.cast("string").try_cast("double").try_cast("long")
+    ok = s.isNotNull() & (s != 0) & (F.abs(s) <= F.lit(MAX_EPOCH_SECONDS))
+    return F.when(ok, F.timestamp_seconds(F.when(ok, s)))
 
 
 def parse_iso_utc(text: Column) -> Column:
