@@ -3,7 +3,7 @@ WITH h AS (
   SELECT la.user_id, (ua.unlocked_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n
   FROM user_achievements ua JOIN linked_accounts la ON la.id = ua.linked_account_id
   WHERE ua.unlocked AND ua.unlocked_at IS NOT NULL AND la.user_id IS NOT NULL
-    AND ua.unlocked_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 371 DAY
+    AND ua.unlocked_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 8904 HOUR
   GROUP BY ALL),
 g AS (SELECT user_id, day, day - (row_number() OVER (PARTITION BY user_id ORDER BY day))::INTEGER AS grp FROM h),
 r AS (SELECT user_id, min(day) AS s, max(day) AS e, count(*) AS n FROM g GROUP BY user_id, grp),

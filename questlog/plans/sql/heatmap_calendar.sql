@@ -3,7 +3,7 @@ WITH h AS (
   SELECT la.user_id, (ua.unlocked_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n
   FROM user_achievements ua JOIN linked_accounts la ON la.id = ua.linked_account_id
   WHERE ua.unlocked AND ua.unlocked_at IS NOT NULL AND la.user_id IS NOT NULL
-    AND ua.unlocked_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 371 DAY
+    AND ua.unlocked_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 8904 HOUR
   GROUP BY ALL),
 cal AS (SELECT (DATE '2025-01-04' - 370 + i::INTEGER)::DATE AS day, i FROM range(0, 371) r(i))
 SELECT u.id AS user_id, cal.day, (cal.i // 7)::INTEGER AS week, (cal.i % 7)::INTEGER AS weekday,

@@ -11,7 +11,7 @@ links AS (SELECT g.id AS platform_game_id, k.name_key, k.url,
           WHERE k.name_key <> ''),
 l1 AS (SELECT * FROM links WHERE rk = 1),
 due AS (SELECT id FROM platform_games WHERE platform IN ('steam', 'xbox')
-          AND (guide_links_fetched_at IS NULL OR guide_links_fetched_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 30 DAY)),
+          AND (guide_links_fetched_at IS NULL OR guide_links_fetched_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 720 HOUR)),
 a AS (SELECT id, platform_game_id, guide_url, regexp_replace(lower(name), '[^a-z0-9]', '', 'g') AS name_key FROM achievements),
 paged AS (SELECT a.id, CASE WHEN a.platform_game_id IN (SELECT id FROM due)
                                  AND a.platform_game_id IN (SELECT platform_game_id FROM l1)

@@ -11,6 +11,6 @@ SELECT DISTINCT account_id, request_key AS platform_app_id, k AS platform_ach_id
             THEN 'https://media.retroachievements.org/Badge/' || json_extract_string(x, '$.BadgeName') || '.png' END AS icon_url,
        coalesce(try_cast(json_extract_string(x, '$.Points') AS DOUBLE)::BIGINT::INT, 0) AS points,
        CASE WHEN ratio <> 0 THEN ratio END AS rarity_pct, got AS unlocked,
-       CASE WHEN got THEN try_strptime(json_extract_string(x, '$.DateEarned'), '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ END AS unlocked_at,
+       CASE WHEN got THEN (try_strptime(json_extract_string(x, '$.DateEarned'), '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC') END AS unlocked_at,
        fetched_at
 FROM v
