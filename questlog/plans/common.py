@@ -13,10 +13,15 @@ from questlog.sources.model import Tables
 
 def requester_id(t: Tables, requester: int | None) -> Column:
     """The requesting user id; by default the smallest user id (a scalar
-    subquery, so the plan stays lazy)."""
+    subquery, so the plan stays lazy). The subquery is built once per
+    catalogue, so every use in one plan refers to the same subquery."""
     if requester is not None:
         return F.lit(int(requester)).cast("long")
-    return t.users.agg(F.min("id")).scalar()
+    cached = getattr(t, "_default_requester", None)
+    if cached is None:
+        cached = t.users.agg(F.min("id")).scalar()
+        t._default_requester = cached
+    return cached
 
 
 def visible_user_rows(t: Tables, requester: int | None) -> DataFrame:
