@@ -370,17 +370,18 @@ def announcement_events(t: Tables, announced: DataFrame, games: DataFrame | None
 
 
 def new_unlocks_job(spark, data_dir: str) -> DataFrame:
-    """Announce the unlocks of this sync: the announcement rows and the event
-    feed with them appended are published as one version keyed by the input
-    files, so a restart or replay announces nothing twice."""
+    """Announce the unlocks of this sync. The announcement rows and the new
+    event-feed rows (appended after the feed's last sequence number) are
+    published together as one version keyed by the input files, so a restart
+    or replay announces nothing twice. Only the new events are written: the
+    feed is the existing event table plus the committed ``events`` parts."""
     t = Tables.read(spark, data_dir)
     store = TableStore(spark, dataset_root(spark, data_dir, "new_unlocks"))
     version = "".join(fingerprint(x) for x in (t.stg_achievements, t.user_achievements, t.linked_accounts,
                                                t.unlock_events))
     if not store.is_committed(version):
         announced = new_unlocks(t)
-        events = t.unlock_events.unionByName(announcement_events(t, announced))
-        store.publish(version, {"announcements": announced, "unlock_events": events})
+        store.publish(version, {"announcements": announced, "events": announcement_events(t, announced)})
     return store.read("announcements", version)
 
 
