@@ -48,3 +48,21 @@ def test_titles_per_fetch(spark):
     t = tables(spark, stg_games=stg + [stg[0]])
     rows = {r.name_key: r.platform_app_id for r in dedupe.dedupe_titles(t).collect()}
     assert rows == {"halo": "b", "other": "d"}
+
+
+def test_resolve_duplicates_removes_losers_with_dependants(spark):
+    t = tables(spark,
+               linked_accounts=[account(1, 7, "xbox"), account(2, 7, "xbox")],
+               platform_games=[game(10, "xbox", name="Halo"), game(11, "xbox", name="HALO")],
+               achievements=[achievement(100, 10, name="Win"), achievement(101, 11, name="Win"),
+                             achievement(102, 10, name="win!")],
+               user_games=[library(1, 10, 5, 10), library(1, 11, 1, 10), library(2, 10, 1, 10)],
+               user_achievements=[unlock(1, 100), unlock(1, 101), unlock(2, 100), unlock(1, 102, unlocked=False)])
+    nxt = dedupe.resolved_tables(t)
+    assert [r.id for r in nxt["linked_accounts"].collect()] == [1]
+    assert [r.id for r in nxt["platform_games"].collect()] == [10]
+    assert sorted(r.id for r in nxt["achievements"].collect()) == [100]
+    assert sorted((r.linked_account_id, r.platform_game_id) for r in nxt["user_games"].collect()) == [(1, 10)]
+    assert sorted((r.linked_account_id, r.achievement_id) for r in nxt["user_achievements"].collect()) == [(1, 100)]
+    counts = {r.table_name: (r.rows_before, r.rows_after) for r in dedupe.resolve_duplicates(t).collect()}
+    assert counts["achievements"] == (3, 1) and counts["user_achievements"] == (4, 1)
