@@ -157,15 +157,19 @@ def merge_unlocks(t: Tables) -> DataFrame:
 def new_unlocks(t: Tables) -> DataFrame:
     """Unlocks to announce: timed unlocks of the next state strictly later
     than the account's cursor before this sync, oldest first per account."""
-    from pyspark.sql import Window
+    from questlog.operators.paging import positions_within
     nxt = next_user_achievements(t).filter((F.col("unlocked") == F.lit(True))
                                            & F.col("unlocked_at").isNotNull())
     acc = (t.linked_accounts.filter(F.col("last_synced_at").isNotNull())
            .select(F.col("id").alias("linked_account_id"), "user_id", "last_synced_at"))
-    rows = nxt.join(acc, "linked_account_id").filter(F.col("unlocked_at") > F.col("last_synced_at"))
-    w = Window.partitionBy("linked_account_id").orderBy("unlocked_at", "achievement_id")
-    return rows.select("linked_account_id", "achievement_id", "user_id", "unlocked_at",
-                       F.row_number().over(w).cast("int").alias("announce_order"))
+    rows = (nxt.join(acc, "linked_account_id").filter(F.col("unlocked_at") > F.col("last_synced_at"))
+            .select("linked_account_id", "achievement_id", "user_id", "unlocked_at"))
+    # Positions from a distributed order: one account with a huge backlog is
+    # not sorted in a single task.
+    ordered = positions_within(rows, ["linked_account_id"], [F.col("unlocked_at"), F.col("achievement_id")],
+                               "announce_order")
+    return ordered.select("linked_account_id", "achievement_id", "user_id", "unlocked_at",
+                          F.col("announce_order").cast("int"))
 
 
 # Platforms that re-fetch detail whenever the earned count changes, and the
