@@ -52,11 +52,11 @@ class BucketedUpsertSink:
     converges to the right state.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int):
         self.spark = spark
         self.path = path
         self.keys = keys
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets
 
     def read(self) -> DataFrame | None:
         try:
@@ -88,6 +88,14 @@ def stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
     return dataset_root(spark, data_dir, f"stream/{name}")
 
 
+def state_buckets(spark: SparkSession) -> int:
+    """Bucket count for a streaming state table: the session's shuffle
+    partition count. It is part of the state's location (see the jobs), so a
+    different count starts a fresh checkpoint and table instead of mixing
+    two bucketings of the same keys."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the unlock event feed into the shared event table (exactly once,
     through the file sink's commit log) and return the table."""

@@ -10,8 +10,8 @@ from questlog.operators.paging import top_k
 from questlog.plans.common import visible_user_rows
 from questlog.sources.model import SCHEMAS, Tables
 from questlog.sources.store import ensure_checkpoint_dir
-from questlog.streaming.common import (BucketedUpsertSink, event_table, run_available, stream_root,
-                                      table_stream)
+from questlog.streaming.common import (BucketedUpsertSink, event_table, run_available, state_buckets,
+                                      stream_root, table_stream)
 
 RECENT_PER_USER = 15
 FAMILY_FEED_SIZE = 30
@@ -75,9 +75,10 @@ def live_activity_counts_job(spark: SparkSession, data_dir: str, files_per_batch
     table, so a day updates when late events arrive and a restart resumes
     from the checkpointed state.
     """
-    root = stream_root(spark, data_dir, "live_activity_counts")
+    buckets = state_buckets(spark)
+    root = stream_root(spark, data_dir, f"live_activity_counts-b{buckets}")
     ensure_checkpoint_dir(spark)
-    sink = BucketedUpsertSink(spark, f"{root}/table", ["user_id", "day"])
+    sink = BucketedUpsertSink(spark, f"{root}/table", ["user_id", "day"], buckets)
     stream = table_stream(spark, data_dir, "unlock_events", files_per_batch)
     query = (live_counts(stream).writeStream.outputMode("update")
              .option("checkpointLocation", f"{root}/checkpoint")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.sources.store import ensure_checkpoint_dir
-from questlog.streaming.common import BucketedUpsertSink, run_available, stream_root, table_stream
+from questlog.streaming.common import (BucketedUpsertSink, run_available, state_buckets, stream_root,
+                                      table_stream)
 
 STATE_KEY = ["account_id", "platform", "platform_app_id", "platform_ach_id"]
 
@@ -28,9 +29,10 @@ def latest_state(staged: DataFrame) -> DataFrame:
 def stream_unlock_state_job(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the latest unlock state per key while staged rows stream in; each
     micro-batch's changed keys are upserted in place into the state table."""
-    root = stream_root(spark, data_dir, "unlock_state")
+    buckets = state_buckets(spark)
+    root = stream_root(spark, data_dir, f"unlock_state-b{buckets}")
     ensure_checkpoint_dir(spark)
-    sink = BucketedUpsertSink(spark, f"{root}/table", STATE_KEY)
+    sink = BucketedUpsertSink(spark, f"{root}/table", STATE_KEY, buckets)
     stream = table_stream(spark, data_dir, "stg_achievements", files_per_batch)
     query = (latest_state(stream).writeStream.outputMode("update")
              .option("checkpointLocation", f"{root}/checkpoint")
