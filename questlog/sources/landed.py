@@ -304,20 +304,45 @@ def ingest_epic(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- Guild Wars 2
 
-def ingest_gw2(t: Tables) -> DataFrame:
-    """Staged Guild Wars 2 rows for the one fixed title (no times, points or rarity)."""
+def _gw2_details(t: Tables) -> DataFrame:
+    """Achievement details landed from the catalogue endpoint (``achievements``,
+    a JSON array of {id, name, requirement, description, icon}); the latest
+    fetch per id wins. The catalogue is shared by all accounts."""
+    resp = _parsed(responses(t, "guildwars2", "achievements"),
+                   "array<struct<id string, name string, requirement string, description string, icon string>>")
+    rows = (resp.select("fetched_at", "page", F.explode("j").alias("d")).filter(F.col("d.id").isNotNull())
+            .select(F.col("d.id").alias("platform_ach_id"), "fetched_at", "page",
+                    F.col("d.name").alias("name"),
+                    F.when(F.coalesce(F.col("d.requirement"), F.lit("")) != "", F.col("d.requirement"))
+                    .otherwise(F.col("d.description")).alias("description"),
+                    F.col("d.icon").alias("icon_url")))
+    return pick_max(rows, ["platform_ach_id"], ["fetched_at", "page"], ["name", "description", "icon_url"])
+
+
+def _gw2_rows(t: Tables) -> DataFrame:
+    """Guild Wars 2 rows with the detail description (for the staging shape)."""
     resp = _parsed(responses(t, "guildwars2", "account_achievements"),
                    "array<struct<id string, done string>>")
     rows = (resp.select("account_id", "fetched_at", F.explode("j").alias("x"))
-            .filter(F.col("x.id").isNotNull()))
+            .filter(F.col("x.id").isNotNull())
+            .join(_gw2_details(t).select("platform_ach_id", F.col("name").alias("_name"),
+                                         F.col("description").alias("_description")),
+                  F.col("x.id") == F.col("platform_ach_id"), "left"))
     return rows.select(
         "account_id", F.lit(GW2_APP_ID).alias("platform_app_id"), F.col("x.id").alias("platform_ach_id"),
-        F.lit(None).cast("string").alias("name"),
+        F.col("_name").alias("name"), F.col("_description").alias("description"),
         F.coalesce(F.lower(F.col("x.done")) == "true", F.lit(False)).alias("unlocked"),
         F.lit(None).cast("timestamp").alias("unlocked_at"), F.lit(None).cast("int").alias("points"),
         F.lit(None).cast("double").alias("rarity_pct"), "fetched_at").distinct()
 
 
+def ingest_gw2(t: Tables) -> DataFrame:
+    """Staged Guild Wars 2 rows for the one fixed title (no times, points or
+    rarity). Only achievements the account has touched are emitted; names
+    come from landed detail payloads when there are any."""
+    return _gw2_rows(t).drop("description")
+
+
 def ingest_gw2_library(t: Tables) -> DataFrame:
     """One library row per Guild Wars 2 response: earned is the done count."""
     ach = ingest_gw2(t)
@@ -419,7 +444,7 @@ def staged_achievements(t: Tables) -> DataFrame:
     wg = ingest_wargaming(t).filter(~F.col("is_delete"))
     parts = [shape(ingest_steam(t), "steam"), shape(ingest_xbox_achievements(t), "xbox"),
              shape(ingest_psn(t), "psn"), shape(ingest_retro(t), "retroachievements"),
-             shape(ingest_gw2(t), "guildwars2"), shape(wg, "wargaming")]
+             shape(_gw2_rows(t), "guildwars2"), shape(wg, "wargaming")]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

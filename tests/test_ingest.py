@@ -188,3 +188,15 @@ def test_award_page_parser(spark):
                                         resp("gog", "award_page", AWARD_PAGE, key="g1", status=500)])
     df = html.extract_award_pages(t)
     assert df.count() == 2 and {r.platform_app_id for r in df.collect()} == {"g1"}
+
+
+def test_gw2_names_from_detail_payloads(spark):
+    progress = [{"id": 1, "done": True}, {"id": 2, "done": False}]
+    details = [{"id": 1, "name": "One", "requirement": "", "description": "Do one"},
+               {"id": 2, "name": "Two", "requirement": "Need two", "description": "Do two"}]
+    t = tables(spark, landed_responses=[resp("guildwars2", "account_achievements", progress),
+                                        resp("guildwars2", "achievements", details, account=None)])
+    rows = {r.platform_ach_id: r.name for r in landed.ingest_gw2(t).collect()}
+    assert rows == {"1": "One", "2": "Two"}
+    staged = {r.platform_ach_id: r.description for r in landed.staged_achievements(t).collect()}
+    assert staged == {"1": "Do one", "2": "Need two"}
