@@ -125,7 +125,10 @@ def enrich_time_to_beat(t: Tables) -> DataFrame:
                     [F.col("similarity"), F.negative(F.col("rank"))],
                     ["main_story", "main_extra", "completionist"])
     out = due.join(best.withColumn("_hit", F.lit(True)), "platform_game_id", "left")
-    pos = lambda c: F.when(F.col(c) > 0, F.col(c))
+
+    def pos(c):
+        return F.when(F.col(c) > 0, F.col(c))
+
     return out.select("platform_game_id",
                       F.coalesce(pos("main_story"), F.lit(-1.0)).alias("hltb_main"),
                       pos("main_extra").alias("hltb_extra"),

@@ -44,7 +44,10 @@ def next_platform_games(t: Tables) -> DataFrame:
               .alias("s"))
     joined = cur.join(staged, GAME_KEY, "full_outer")
     has_change = F.col("s.name").isNotNull()
-    keep = lambda c: F.col(f"c.{c}")
+
+    def keep(c):
+        return F.col(f"c.{c}")
+
     out = joined.select(
         F.coalesce(F.col("c.id"), _new_id(*[F.col(k) for k in GAME_KEY])).alias("id"),
         *GAME_KEY,

@@ -83,8 +83,10 @@ def test_current_run_today_yesterday_or_zero(spark):
     today = _streak_tables(spark, ["2024-12-30", "2024-12-31", "2025-01-01"])
     yesterday = _streak_tables(spark, ["2024-12-30", "2024-12-31"])
     older = _streak_tables(spark, ["2024-12-29", "2024-12-30"])
-    runs = lambda t: {r.user_id: (r.longest_run, r.current_run)
-                      for r in activity.recent_streaks(t, as_of=as_of).collect()}
+
+    def runs(t):
+        return {r.user_id: (r.longest_run, r.current_run) for r in activity.recent_streaks(t, as_of=as_of).collect()}
+
     assert runs(today) == {1: (3, 3), 2: (0, 0)}
     assert runs(yesterday)[1] == (2, 2)
     assert runs(older)[1] == (2, 0)
