@@ -21,8 +21,9 @@ SPACE = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u20
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Words that a line break before them doesn't change: one white space at most.
 SIMPLE = re.compile(f"[{SPACE}]?[^{SPACE}]")
-#: Letters, then ASCII marks without the apostrophe: a border for both families.
-MARKED = re.compile(f"([{SPACE}]?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\\[-`{{-~]+)$")
+#: Letters, then ASCII marks without the apostrophe: a border for both families. Without the
+#: letter U+0130, whose lower case ends in a combining mark.
+MARKED = re.compile(f"([{SPACE}]?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\\[-`{{-~]+)$")
 JOINED_WORDS = 2000
 KEPT_WORDS = 800_000
 KEPT_LENGTH = 64
