@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,5 +44,17 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_scoring(docs: DataFrame, score: Callable[[list[str]], Sequence[float]], keep: Callable[[float], bool]) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` has a score to keep, with all columns.
+
+    A null text is scored as an empty one.
+    """
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = score([text or "" for text in batch["text"].to_pylist()])
+            yield batch.filter(pa.array([keep(value) for value in scores], pa.bool_()))
+    return docs.mapInArrow(chosen, docs.schema)
+
+
 def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))

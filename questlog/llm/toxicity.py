@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,10 +196,12 @@ def toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     Only ``doc_id`` and ``text`` are read. Repeated rows get equal scores.
     """
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "score": [lexicon.score(t) for t in rows["text"]]})
-    return docs.select("doc_id", text_or_empty("text").alias("text")).mapInPandas(score, "doc_id long, score double")
+            scores = [lexicon.score(t) for t in rows["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty("text").alias("text"))
+    return rows.mapInArrow(score, "doc_id long, score double")
 
 
 def held_out(fold_count: int, fold_number: int):
