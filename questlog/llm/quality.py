@@ -23,8 +23,10 @@ from questlog.llm.toxicity import held_out, labelled_sample
 
 PASSAGE_BYTES = 600
 HIDDEN, ATTENTION = 24, 12
+#: Most labelled documents that the model is fitted on.
+SAMPLE_DOCS = 4000
 #: Texts are encoded in groups of about so many bytes, which bounds the memory.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
 #: Kinds of bytes: others, white space, digits, the commonest marks each alone, other marks,
 #: capitals, vowels, other letters, and bytes of characters beyond ASCII.
 MARKS = ".,;:!?|#%&*$-_/\\<>(){}[]\"'=@+~^"
@@ -70,6 +72,19 @@ def encode_passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([shares, extra], axis=1).astype(np.float32), document
 
 
+def grouped(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in groups of about ``GROUP_BYTES`` characters."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text)
+        if held > GROUP_BYTES:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 @dataclass
 class AttentionModel:
     """``weights``: encoder, gates of the attention, its output, and the score."""
@@ -91,15 +106,8 @@ class AttentionModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Probability of good quality for each text, read whole."""
-        out, group, held = [], [], 0
-        for text in [*texts, None]:
-            if group and (text is None or held > GROUP_BYTES):
-                out.append(self.forward(*encode_passages(group))[0])
-                group, held = [], 0
-            if text is not None:
-                group.append(text)
-                held += len(text)
-        return 1 / (1 + np.exp(-np.clip(np.concatenate(out or [np.zeros(0)]), -30, 30)))
+        out = [self.forward(*encode_passages(group))[0] for group in grouped(texts)]
+        return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *out]), -30, 30)))
 
 
 def _gradients(model: AttentionModel, x: np.ndarray, document: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
@@ -134,9 +142,15 @@ def fit(labelled: pd.DataFrame, epochs: int = 30, batch: int = 64, rate: float =
     if labelled.empty:
         weights["score"] *= 0
         return model
-    x, document = encode_passages(labelled["text"].tolist())
+    parts, passages = [], []
+    for group in grouped(labelled["text"].tolist()):
+        encoded, document = encode_passages(group)
+        parts.append(encoded.astype(np.float16))
+        passages.append(np.bincount(document))
+    x = np.concatenate(parts)
+    del parts
     y = labelled["quality"].to_numpy(np.float32)
-    ends = np.cumsum(np.bincount(document))
+    ends = np.cumsum(np.concatenate(passages))
     starts = np.r_[0, ends[:-1]]
     mean = {name: np.zeros_like(value) for name, value in weights.items()}
     square = {name: np.zeros_like(value) for name, value in weights.items()}
@@ -148,7 +162,7 @@ def fit(labelled: pd.DataFrame, epochs: int = 30, batch: int = 64, rate: float =
             rows = np.concatenate([np.arange(starts[k], ends[k]) for k in chosen])
             bags = np.repeat(np.arange(len(chosen)), (ends - starts)[chosen])
             step += 1
-            for name, slope in _gradients(model, x[rows], bags, y[chosen]).items():
+            for name, slope in _gradients(model, x[rows].astype(np.float32), bags, y[chosen]).items():
                 mean[name] = 0.9 * mean[name] + 0.1 * slope
                 square[name] = 0.999 * square[name] + 0.001 * slope ** 2
                 move = (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.999 ** step)) + 1e-8)
@@ -158,7 +172,7 @@ def fit(labelled: pd.DataFrame, epochs: int = 30, batch: int = 64, rate: float =
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     """Model fitted on a sample of the labels outside the held-out fifth."""
-    return fit(labelled_sample(docs, labels, "quality", ~held_out(5, 0), most=6000))
+    return fit(labelled_sample(docs, labels, "quality", ~held_out(5, 0), most=SAMPLE_DOCS))
 
 
 def quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
