@@ -39,7 +39,7 @@ LEAF = 64
 BLOCK_DOCS = 3000
 SAMPLE_DOCS = 4000
 COMMON_SHARE = 0.004
-ENTRIES_PER_PART = 3_000_000
+ENTRIES_PER_PART = 1_000_000
 NO_TEXTS = np.zeros(0, np.uint64)
 
 
@@ -247,7 +247,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     sets = written(rows.mapInArrow(measured, "doc_id long, n_shingles long, id long"), "shingle-sets")
     shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shingles // (2 * ENTRIES_PER_PART))
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shingles // (4 * ENTRIES_PER_PART))
     met = (rows.mapInArrow(_listed(common, parts), "part long, keys binary, ids binary")
            .groupBy("part").applyInArrow(_met, "a long, b long"))
     candidates = components(met)
