@@ -102,7 +102,7 @@ def header_field(header: str, name: str) -> str | None:
 
 
 def gzip_member(content: bytes) -> bytes:
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(1, zlib.DEFLATED, 31)
     return packer.compress(content) + packer.flush()
 
 
