@@ -53,8 +53,8 @@ def search_title(name: Column) -> Column:
 
 def like_escape_free(pattern_text: str) -> str:
     """SQL LIKE pattern matching ``pattern_text`` anywhere; its own '%' and '_'
-    keep acting as wildcards."""
-    return "%" + pattern_text + "%"
+    keep acting as wildcards, a backslash is an ordinary character."""
+    return "%" + pattern_text.replace("\\", "\\\\") + "%"
 
 
 def ilike_anywhere(text: Column, needle: str) -> Column:

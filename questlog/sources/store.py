@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,29 +36,15 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-_CODE_TAG: str | None = None
-
-
-def code_tag() -> str:
-    """Hash of the package source: state written by other code is never reused."""
-    global _CODE_TAG
-    if _CODE_TAG is None:
-        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-        digest = hashlib.sha1()
-        for folder, _, files in sorted(os.walk(package)):
-            for name in sorted(files):
-                if name.endswith((".py", ".sql")):
-                    with open(os.path.join(folder, name), "rb") as handle:
-                        digest.update(name.encode())
-                        digest.update(handle.read())
-        _CODE_TAG = digest.hexdigest()[:10]
-    return _CODE_TAG
+#: Raise this when stored state can no longer be read by newer code.
+STATE_FORMAT = 2
 
 
 def dataset_root(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    """State folder for one job over one input folder, under this code version."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/questlog/{code_tag()}/{purpose}/{tag}"
+    """State folder for one job over one input folder, under this state format."""
+    place = data_dir if ":/" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/questlog/format-{STATE_FORMAT}/{purpose}/{tag}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -116,17 +103,19 @@ def fingerprint(df: DataFrame) -> str:
     """Identity of a DataFrame's input, used as the version id of a round so
     that replaying the same input maps to the same, committed, version.
 
-    For file-based inputs this is the hash of the sorted input file list (no
-    data is read; table files are immutable, new data arrives as new files).
-    Frames built in memory fall back to an order-independent content hash
-    (one aggregate job).
+    For file-based inputs it covers path, size and modification time of every
+    file in the folders that hold the input tables, so a change of any table
+    there counts, also one that the frame doesn't read. Frames built in memory
+    fall back to an order-independent content hash. Either takes one aggregate job.
     """
     try:
-        files = sorted(df.inputFiles())
-    except Exception:
-        files = []
-    if files:
-        return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+        tables = {re.match(r".*?\.parquet(?=/|$)", path)[0] for path in df.inputFiles()}
+    except (AnalysisException, TypeError):
+        tables = set()
+    if tables:
+        folders = sorted({table.rsplit("/", 1)[0] for table in tables})
+        df = (df.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+              .select("path", "length", "modificationTime"))
     row = df.agg(F.count(F.lit(1)).alias("n"),
                  F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
     return hashlib.sha1(f"{row.n}:{row.h}".encode()).hexdigest()[:16]

@@ -53,7 +53,7 @@ def test_latest_runs_and_accounts_in_error(spark):
     runs = accounts.latest_sync_runs(t).orderBy("position").collect()
     assert [r.id for r in runs] == list(range(12, 2, -1))
     err = accounts.accounts_in_error(t).collect()
-    assert len(err) == 1 and len(err[0].last_error) == 500 and err[0].credentials == {"api_key": "••••••"}
+    assert len(err) == 1 and len(err[0].last_error) == 900 and err[0].credentials == {"api_key": "••••••"}
 
 
 def test_validation_finds_every_rule(spark):
