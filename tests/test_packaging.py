@@ -7,7 +7,8 @@ from pathlib import Path
 from questlog.registry import jobs
 
 ROOT = Path(__file__).resolve().parents[1]
-ALLOWED_TOP = {"questlog", "pyspark", "pandas", "pyarrow", "numpy", "duckdb", "pytest", "hypothesis", "tests"}
+ALLOWED_TOP = {"questlog", "pyspark", "pandas", "pyarrow", "numpy", "duckdb", "pytest", "hypothesis", "tests",
+               "ahocorasick", "sentencepiece", "tokenizers", "zstandard"}
 
 
 def imported_modules(path: Path):

@@ -38,7 +38,7 @@ def test_plan_shape(spark, data_root, name):
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text
-    uses_python = "ArrowEvalPython" in text or "MapInPandas" in text or "PythonMapInArrow" in text
+    uses_python = "ArrowEvalPython" in text or "MapInPandas" in text or "MapInArrow" in text
     assert uses_python == (name in PYTHON_JOBS)
 
 
