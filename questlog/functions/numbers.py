@@ -13,8 +13,14 @@ from questlog.sources.model import PCT
 def stored_completion_pct(earned: Column, total: Column) -> Column:
     """Completion percent as stored by a sync: the double earned / total * 100
     rounded half to even at one decimal, 0 when total is 0."""
-    ratio = F.bround(earned.cast("double") / total.cast("double") * F.lit(100.0), 1)
-    return F.when(total == 0, F.lit(0).cast(PCT)).otherwise(ratio.cast(PCT))
+    value = earned.cast("double") / total.cast("double") * F.lit(100.0)
+    # Spark rounds the printed decimals, so 0.15 counts as a tie although its
+    # double lies just below. The remainder 20 * value - halves is exact.
+    halves = F.round(value * 20)
+    above = value * 4 - (halves - value * 16)
+    near_tie = (halves % 2 == 1) & (value == halves / 20) & (above != 0)
+    rounded = F.when(near_tie, (halves + F.signum(above)) / 20).otherwise(F.bround(value, 1))
+    return F.when(total == 0, F.lit(0).cast(PCT)).otherwise(rounded.cast(PCT))
 
 
 def exact_pct(num: Column, den: Column, scale: int = 1) -> Column:

@@ -160,8 +160,9 @@ def enriched_catalog(t: Tables) -> tuple[DataFrame, DataFrame]:
                   .join(t.platform_games.select(F.col("id").alias("platform_game_id"), "name"),
                         "platform_game_id")
                   .select(F.col("igdb_id").alias("id"), "name", slug(F.col("name")).alias("slug"),
-                          "cover_url"))
-    return catalog, cover_rows
+                          "cover_url", "platform_game_id"))
+    # Several games can share a cover; the first game names it.
+    return catalog, pick_min(cover_rows, ["id"], ["platform_game_id"], ["name", "slug", "cover_url"])
 
 
 ENRICHMENT_COLUMNS = ["id", "igdb_id", "sgdb_cover_url", "hltb_main", "hltb_extra", "hltb_complete"]

@@ -157,12 +157,15 @@ def merge_unlocks(t: Tables) -> DataFrame:
     return next_user_achievements(t)
 
 
-def new_unlocks(t: Tables) -> DataFrame:
+def new_unlocks(t: Tables, unlocks: DataFrame | None = None) -> DataFrame:
     """Unlocks to announce: timed unlocks of the next state strictly later
-    than the account's cursor before this sync, oldest first per account."""
+    than the account's cursor before this sync, oldest first per account.
+
+    ``unlocks`` is the next unlock table, when a sync has already merged new
+    games and achievements; by default it is derived from the current ones."""
     from questlog.operators.paging import positions_within
-    nxt = next_user_achievements(t).filter((F.col("unlocked") == F.lit(True))
-                                           & F.col("unlocked_at").isNotNull())
+    nxt = next_user_achievements(t) if unlocks is None else unlocks
+    nxt = nxt.filter((F.col("unlocked") == F.lit(True)) & F.col("unlocked_at").isNotNull())
     acc = (t.linked_accounts.filter(F.col("last_synced_at").isNotNull())
            .select(F.col("id").alias("linked_account_id"), "user_id", "last_synced_at"))
     rows = (nxt.join(acc, "linked_account_id").filter(F.col("unlocked_at") > F.col("last_synced_at"))
@@ -378,19 +381,29 @@ def announcement_events(t: Tables, announced: DataFrame, games: DataFrame | None
 
 def new_unlocks_job(spark, data_dir: str) -> DataFrame:
     """Announce the unlocks of this sync. The announcement rows and the new
-    event-feed rows (appended after the feed's last sequence number) are
-    published together as one version keyed by the input files, so a restart
-    or replay announces nothing twice. Only the new events are written: the
-    feed is the existing event table plus the committed ``events`` parts."""
+    event-feed rows are published together as one version keyed by the input
+    files, so a restart or replay announces nothing twice. Only the new events
+    are written, numbered after the event table and all earlier announcements;
+    :func:`announced_events` reads them for the feeds."""
     t = Tables.read(spark, data_dir)
     store = TableStore(spark, dataset_root(spark, data_dir, "new_unlocks"))
     version = "".join(fingerprint(x) for x in (t.stg_achievements, t.user_achievements, t.linked_accounts,
                                                t.unlock_events))
     if not store.is_committed(version):
         announced = new_unlocks(t)
-        store.publish(version, {"announcements": announced, "events": announcement_events(t, announced)})
+        numbered = t.unlock_events.select("seq").unionByName(announced_events(spark, data_dir).select("seq"))
+        events = announcement_events(t.with_frames(unlock_events=numbered), announced)
+        store.publish(version, {"announcements": announced, "events": events})
     return store.read("announcements", version)
 
 
+def announced_events(spark, data_dir: str) -> DataFrame:
+    """Event-feed rows of all committed announcements."""
+    store = TableStore(spark, dataset_root(spark, data_dir, "new_unlocks"))
+    paths = [store.path("events", version) for version in store.committed_versions()]
+    schema = SCHEMAS["unlock_events"]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 changed_games_job = table_job(changed_games)
 union_platforms_job = table_job(union_platforms)

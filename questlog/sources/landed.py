@@ -18,6 +18,7 @@ from questlog.functions.numbers import lenient_double, lenient_int
 from questlog.functions.timeutil import epoch_seconds_to_ts, parse_iso_utc
 from questlog.operators.latest import pick_max, pick_min
 from questlog.sources.model import Tables, table_job
+from questlog.sources.store import TableStore, dataset_root, fingerprint
 
 HTML_ENDPOINTS = ("award_page", "guide_page")
 EXOPHASE_PLATFORMS = ("ea", "ubisoft", "gog", "googleplay")
@@ -155,8 +156,8 @@ def ingest_steam_library(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- Xbox
 
-def ingest_xbox_titles(t: Tables) -> DataFrame:
-    """Staged Xbox library rows, one per account and normalised title name."""
+def _xbox_titles(t: Tables) -> DataFrame:
+    """Xbox library rows with their fetch time, one per account and title name."""
     resp = _parsed(responses(t, "xbox", "titles"),
                    "titles array<struct<titleId string, name string, pfn string, storeId string, "
                    "displayImage string, images array<struct<type string, url string>>, "
@@ -182,11 +183,16 @@ def ingest_xbox_titles(t: Tables) -> DataFrame:
                     [F.negative(F.col("earned")), F.negative(F.col("total")), latest_first, F.col("pos"),
                      F.col("fetched_at")],
                     ["platform_app_id", "name", "icon_url", "earned", "total", "gamerscore",
-                     "playtime_minutes", "last_played_at", "is_360", "store_id", "xbox_pfn"])
+                     "playtime_minutes", "last_played_at", "is_360", "store_id", "xbox_pfn", "fetched_at"])
     return (kept.filter(~((F.col("total") == 0) & (F.col("gamerscore") == 0)))
             .select("account_id", "platform_app_id", "name", "icon_url", F.col("earned").cast("int"),
                     F.col("total").cast("int"), "playtime_minutes", "last_played_at", "is_360", "store_id",
-                    "xbox_pfn"))
+                    "xbox_pfn", "fetched_at"))
+
+
+def ingest_xbox_titles(t: Tables) -> DataFrame:
+    """Staged Xbox library rows, one per account and normalised title name."""
+    return _xbox_titles(t).drop("fetched_at")
 
 
 def ingest_xbox_achievements(t: Tables) -> DataFrame:
@@ -343,6 +349,13 @@ def ingest_gw2(t: Tables) -> DataFrame:
     return _gw2_rows(t).drop("description")
 
 
+def _gw2_catalogue_size(t: Tables) -> Column:
+    """Achievements in the latest landed list of all ids; NULL without one."""
+    lists = responses(t, "guildwars2", "achievements").filter(
+        F.get_json_object(F.col("body"), "$[0]").rlike("^[0-9]+$"))
+    return lists.agg(F.max_by(F.json_array_length("body"), "fetched_at")).scalar()
+
+
 def ingest_gw2_library(t: Tables) -> DataFrame:
     """One library row per Guild Wars 2 response: earned is the done count."""
     ach = ingest_gw2(t)
@@ -437,14 +450,17 @@ def ingest_exophase_earned(t: Tables) -> DataFrame:
 
 def staged_achievements(t: Tables) -> DataFrame:
     """Achievement rows of every platform in the staging shape."""
-    def shape(df: DataFrame, platform: str) -> DataFrame:
+    from questlog.plans.awards import reconcile_awards  # which reads the earned lists of this module
+
+    def shape(df: DataFrame, platform: str | None = None) -> DataFrame:
         cols = {c: (F.col(c) if c in df.columns else F.lit(None)) for c in ACH_COLUMNS}
-        return df.select(*[cols[c].alias(c) for c in ACH_COLUMNS]).withColumn("platform", F.lit(platform))
+        name = F.col("platform") if platform is None else F.lit(platform)
+        return df.select(*[cols[c].alias(c) for c in ACH_COLUMNS], name.alias("platform"))
 
     wg = ingest_wargaming(t).filter(~F.col("is_delete"))
     parts = [shape(ingest_steam(t), "steam"), shape(ingest_xbox_achievements(t), "xbox"),
              shape(ingest_psn(t), "psn"), shape(ingest_retro(t), "retroachievements"),
-             shape(_gw2_rows(t), "guildwars2"), shape(wg, "wargaming")]
+             shape(_gw2_rows(t), "guildwars2"), shape(wg, "wargaming"), shape(reconcile_awards(t))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -476,7 +492,8 @@ def staged_games(t: Tables) -> DataFrame:
               .agg(F.count_if("unlocked").alias("earned"), F.count(F.lit(1)).alias("total"))
               .withColumn("name", F.when(F.col("platform_app_id") == WARGAMING_SHIPS, "World of Warships")
                           .otherwise("World of Tanks")))
-    gw2 = ingest_gw2_library(t).withColumn("name", F.lit("Guild Wars 2")).withColumnRenamed("touched", "total")
+    total = F.greatest(F.col("touched"), _gw2_catalogue_size(t))
+    gw2 = ingest_gw2_library(t).withColumn("name", F.lit("Guild Wars 2")).withColumn("total", total)
     retro = (_parsed(responses(t, "retroachievements", "completion"),
                      "Results array<struct<GameID string, Title string, ImageIcon string, "
                      "NumAwardedToUser int, MaxPossible int>>")
@@ -486,7 +503,7 @@ def staged_games(t: Tables) -> DataFrame:
                      F.coalesce(F.col("x.NumAwardedToUser"), F.lit(0)).alias("earned"),
                      F.coalesce(F.col("x.MaxPossible"), F.lit(0)).alias("total"))
              .filter(F.col("platform_app_id").isNotNull()))
-    parts = [shape(ingest_steam_library(t), "steam"), shape(ingest_xbox_titles(t), "xbox"),
+    parts = [shape(ingest_steam_library(t), "steam"), shape(_xbox_titles(t), "xbox"),
              shape(ingest_psn_titles(t), "psn"), shape(retro, "retroachievements"),
              shape(ingest_epic(t), "epic"), shape(gw2, "guildwars2"), shape(wg_lib, "wargaming"),
              shape(wg_del, "wargaming"), shape(ingest_exophase_games(t))]
@@ -509,7 +526,6 @@ def normalize_landed_responses(t: Tables) -> DataFrame:
     return g.unionByName(a).unionByName(r).select("platform", "output", F.col("rows").cast("long"))
 
 
-ingest_steam_job = table_job(ingest_steam)
 ingest_steam_library_job = table_job(ingest_steam_library)
 ingest_xbox_titles_job = table_job(ingest_xbox_titles)
 ingest_xbox_achievements_job = table_job(ingest_xbox_achievements)
@@ -523,11 +539,22 @@ ingest_exophase_games_job = table_job(ingest_exophase_games)
 ingest_exophase_earned_job = table_job(ingest_exophase_earned)
 
 
+def ingest_steam_job(spark, data_dir: str) -> DataFrame:
+    """Write the staged Steam achievements, and the Steam responses that can't
+    be used with their reason, as one version; returns the achievements."""
+    t = Tables.read(spark, data_dir)
+    store = TableStore(spark, dataset_root(spark, data_dir, "ingest_steam"))
+    version = fingerprint(t.landed_responses)
+    if not store.is_committed(version):
+        store.publish(version, {"stg_achievements": ingest_steam(t),
+                                "rejects": rejects(t).filter(F.col("platform") == "steam")})
+    return store.read("stg_achievements", version)
+
+
 def normalize_landed_responses_job(spark, data_dir: str) -> DataFrame:
     """Normalise every landed response and publish staged games, staged
     achievements and rejects as one committed version; returns row counts
     per platform and output read back from the written tables."""
-    from questlog.sources.store import TableStore, dataset_root, fingerprint
     t = Tables.read(spark, data_dir)
     store = TableStore(spark, dataset_root(spark, data_dir, "normalize"))
     version = fingerprint(t.landed_responses)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from questlog.functions.timeutil import as_datetime, ts_literal
 from questlog.operators.paging import top_k
 from questlog.plans.common import visible_user_rows
+from questlog.plans.sync import announced_events
 from questlog.sources.model import SCHEMAS, Tables
 from questlog.sources.store import ensure_checkpoint_dir
 from questlog.streaming.common import (BucketedUpsertSink, event_table, run_available, state_buckets,
@@ -30,10 +31,16 @@ def latest_events_per_user(events: DataFrame, since=None, k: int = RECENT_PER_US
                          "platform", "achievement_name", "points")
 
 
-def recent_unlocks_job(spark: SparkSession, data_dir: str, since=None, k: int = RECENT_PER_USER) -> DataFrame:
+def recent_unlocks_job(spark: SparkSession, data_dir: str, since=None, k: int = RECENT_PER_USER,
+                       with_announced: bool = False) -> DataFrame:
     """Per user, the last announced unlocks after ``since`` in arrival order,
-    from the event feed appended through a checkpointed stream."""
-    return latest_events_per_user(event_table(spark, data_dir), since, k)
+    from the event feed appended through a checkpointed stream. With
+    ``with_announced``, also the events that the announcement job has
+    published since the event table was written."""
+    events = event_table(spark, data_dir)
+    if with_announced:
+        events = events.unionByName(announced_events(spark, data_dir))
+    return latest_events_per_user(events, since, k)
 
 
 def family_feed(events: DataFrame, t: Tables, requester: int | None = None, since=None,

@@ -42,20 +42,18 @@ def _runs(batch: DataFrame, round_id: int) -> DataFrame:
                        F.when(F.col("detail").isNull(), "ok").otherwise("error").alias("status"), "detail")
 
 
-def sync_round(current: Tables, batch: DataFrame, round_id: int) -> dict[str, DataFrame]:
-    """Next model tables and the round report for one batch of responses."""
-    staged = current.with_frames(landed_responses=batch)
-    t = staged.with_frames(stg_games=landed.staged_games(staged),
-                           stg_achievements=landed.staged_achievements(staged))
+def sync_round(t: Tables, round_id: int) -> dict[str, DataFrame]:
+    """Next model tables and the round report. ``t`` holds the current tables,
+    the round's ``landed_responses`` and what they stage."""
     to_fetch = (sync.changed_games(t).groupBy("account_id")
                 .agg(F.count(F.lit(1)).alias("games_to_fetch")))
     report, nxt = sync.staged_round_report(t)
-    announced = sync.new_unlocks(t)
+    announced = sync.new_unlocks(t, nxt["user_achievements"])
     events = sync.announcement_events(t, announced, nxt["platform_games"], nxt["achievements"])
-    runs = _runs(batch, round_id)
-    all_runs = current.sync_runs.unionByName(runs)
-    accounts = (current.linked_accounts.drop("status", "last_error", "last_synced_at")
-                .join(sync.apply_sync_outcomes(current.with_frames(sync_runs=runs)), "id"))
+    runs = _runs(t.landed_responses, round_id)
+    all_runs = t.sync_runs.unionByName(runs)
+    accounts = (t.linked_accounts.drop("status", "last_error", "last_synced_at")
+                .join(sync.apply_sync_outcomes(t.with_frames(sync_runs=runs)), "id"))
     counts = announced.groupBy(F.col("linked_account_id").alias("account_id")).agg(F.count(F.lit(1)).alias("announced"))
     round_report = (report.join(to_fetch, "account_id", "left").join(counts, "account_id", "left")
                     .join(runs.select(F.col("linked_account_id").alias("account_id"), "status"), "account_id", "left")
@@ -64,7 +62,7 @@ def sync_round(current: Tables, batch: DataFrame, round_id: int) -> dict[str, Da
                             F.coalesce(F.col("games_to_fetch"), F.lit(0)).cast("long").alias("games_to_fetch"),
                             F.coalesce(F.col("announced"), F.lit(0)).cast("long").alias("announced"), "status"))
     return {**nxt, "linked_accounts": accounts.select(*[f.name for f in SCHEMAS["linked_accounts"]]),
-            "sync_runs": all_runs, "unlock_events": current.unlock_events.unionByName(events),
+            "sync_runs": all_runs, "unlock_events": t.unlock_events.unionByName(events),
             "round_report": round_report}
 
 
@@ -86,8 +84,13 @@ class _RoundWriter:
         version = f"{batch_id:012d}"
         if self.store.is_committed(version):
             return
-        tables = sync_round(self.current(), batch, batch_id)
-        self.store.publish(version, tables)
+        t = self.current().with_frames(landed_responses=batch)
+        # Written once: the merges below read the staged rows many times.
+        staged = TableStore(self.spark, f"{self.store.root}-staged")
+        staged.publish(version, {"stg_games": landed.staged_games(t),
+                                 "stg_achievements": landed.staged_achievements(t)})
+        t = t.with_frames(**{name: staged.read(name, version) for name in ("stg_games", "stg_achievements")})
+        self.store.publish(version, sync_round(t, batch_id))
 
 
 def incremental_sync_job(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:

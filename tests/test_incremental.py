@@ -24,13 +24,26 @@ def round_rows(fetched, achieved, unlocktime):
     return [landed("owned_games", owned, fetched), landed("player_achievements", player, fetched, "5")]
 
 
-def test_two_rounds_merge_announce_and_resume(spark, tmp_path):
-    folder = str(tmp_path)
+def empty_model(spark, folder):
     frame(spark, "users", [user(1)]).write.parquet(os.path.join(folder, "users.parquet"))
     frame(spark, "linked_accounts", [account(10, 1, last_synced_at=ts("2024-01-01"))]).write.parquet(
         os.path.join(folder, "linked_accounts.parquet"))
     for name in ("platform_games", "achievements", "user_games", "user_achievements", "sync_runs", "unlock_events"):
         frame(spark, name, []).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_first_seen_achievement_is_announced(spark, tmp_path):
+    folder = str(tmp_path)
+    empty_model(spark, folder)
+    frame(spark, "landed_responses", round_rows("2024-03-01", 1, 1709000000)).write.parquet(
+        os.path.join(folder, "landed_responses.parquet"))
+    row, = incremental_sync_job(spark, folder).collect()
+    assert (row.newly_unlocked, row.announced) == (1, 1)
+
+
+def test_two_rounds_merge_announce_and_resume(spark, tmp_path):
+    folder = str(tmp_path)
+    empty_model(spark, folder)
     path = os.path.join(folder, "landed_responses.parquet")
     frame(spark, "landed_responses", round_rows("2024-02-01", 0, 0)).coalesce(1).write.parquet(path)
     first = incremental_sync_job(spark, folder)

@@ -6,7 +6,8 @@ All payloads, ids and names here are made up for the tests.
 import json
 
 from questlog.sources import html, landed
-from tests.builders import tables, ts
+from questlog.sources.store import dataset_root
+from tests.builders import frame, tables, ts
 
 
 def resp(platform, endpoint, body, account=1, key=None, status=200, fetched="2024-06-01", page=1):
@@ -200,3 +201,28 @@ def test_gw2_names_from_detail_payloads(spark):
     assert rows == {"1": "One", "2": "Two"}
     staged = {r.platform_ach_id: r.description for r in landed.staged_achievements(t).collect()}
     assert staged == {"1": "Do one", "2": "Need two"}
+
+
+def test_staging_covers_earned_lists_fetch_times_and_catalogue_size(spark):
+    earned = {"list": [{"endpoint": "/achievement/first-win/", "timestamp": 1717200000, "icons": {"m": "m.png"}}]}
+    titles = {"titles": [{"titleId": "7", "name": "Seven", "achievement": {"currentAchievements": 1,
+                                                                           "totalAchievements": 2}}]}
+    t = tables(spark, landed_responses=[
+        resp("gog", "earned", earned, key="some-game", fetched="2024-06-02"),
+        resp("xbox", "titles", titles, account=2, fetched="2024-06-03"),
+        resp("guildwars2", "achievements", [1, 2, 3, 4], account=3),
+        resp("guildwars2", "account_achievements", [{"id": 1, "done": True}, {"id": 2, "done": False}], account=3)])
+    award, = landed.staged_achievements(t).filter("platform = 'gog'").collect()
+    assert (award.platform_app_id, award.platform_ach_id, award.name) == ("some-game", "first-win", "First Win")
+    assert (award.unlocked, award.fetched_at) == (True, ts("2024-06-02"))
+    games = {r.platform: r for r in landed.staged_games(t).collect()}
+    assert games["xbox"].fetched_at == ts("2024-06-03")
+    assert (games["guildwars2"].earned, games["guildwars2"].total) == (1, 4)
+
+
+def test_steam_job_writes_rejects(spark, tmp_path):
+    frame(spark, "landed_responses", [resp("steam", "schema", "{broken", key="1"), resp("psn", "trophies", "", status=500)]
+          ).write.parquet(str(tmp_path / "landed_responses.parquet"))
+    assert landed.ingest_steam_job(spark, str(tmp_path)).count() == 0
+    root = dataset_root(spark, str(tmp_path), "ingest_steam")
+    assert [r.reason for r in spark.read.parquet(root + "/rejects").collect()] == ["unparseable_json"]

@@ -73,3 +73,18 @@ def test_validation_finds_every_rule(spark):
                    ("platform_games", "null_required", "101"), ("achievements", "orphan", "2"),
                    ("user_games", "dup_key", "10:100"), ("user_games", "orphan", "77:100"),
                    ("user_achievements", "orphan", "10:9")}
+
+
+REQUEST = ("request_id long, user_id long, platform string, external_id string, display_name string, "
+           "credentials map<string,string>")
+
+
+def test_rejected_connect_request_changes_nothing(spark):
+    # Made-up credentials for the test.
+    t = tables(spark, linked_accounts=[account(4, 1, "psn")])
+    requests = spark.createDataFrame([
+        (1, 7, "steam", "a", "A", {"api_key": "K"}), (2, 7, "steam", "b", "B", {}),
+        (3, 7, "wargaming", "w", "W", {"app_id": "K"}), (4, 7, "gog", "g", "G", {})], REQUEST)
+    rows = {r.external_id: r for r in accounts.merge_accounts(t.linked_accounts, requests).collect()}
+    assert {k: r.outcome for k, r in rows.items()} == {"ext4": "kept", "a": "connected", "g": "connected"}
+    assert rows["a"].created_seq > 4 and rows["g"].created_seq > 4 and rows["a"].created_seq != rows["g"].created_seq

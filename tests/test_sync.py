@@ -2,8 +2,13 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from questlog.functions.numbers import stored_completion_pct
 from questlog.plans import sync
-from tests.builders import account, achievement, game, library, tables, ts, unlock
+from questlog.sources.model import SCHEMAS
+from questlog.streaming.feeds import recent_unlocks_job
+from tests.builders import account, achievement, frame, game, library, tables, ts, unlock
 
 
 def stg_game(acc, app, fetched, platform="steam", name=None, earned=0, total=10, is_delete=False, **kw):
@@ -133,3 +138,24 @@ def test_announcement_events_continue_the_feed(spark):
                                  stg_ach(10, 1, "A1", "2024-06-03", at="2024-06-02")])
     events = sync.announcement_events(t, sync.new_unlocks(t)).orderBy("seq").collect()
     assert [(e.seq, e.user_id, e.achievement_name) for e in events] == [(42, 1, "Ach 1"), (43, 1, "Ach 2"), (44, 2, "Ach 3")]
+
+
+def test_stored_percent_rounds_the_double(spark):
+    pairs = [(3, 2000), (1, 400), (3, 400), (1, 80), (1, 3), (0, 5), (5, 5), (2, 0), (7, 2000), (1999, 2000), (9, 6000)]
+    rows = spark.createDataFrame(pairs, "earned int, total int")
+    for row in rows.select("*", stored_completion_pct(F.col("earned"), F.col("total")).alias("pct")).collect():
+        assert float(row.pct) == (round(row.earned / row.total * 100, 1) if row.total else 0), row
+
+
+def test_announcements_never_share_a_sequence_number(spark, tmp_path):
+    folder = str(tmp_path)
+    rows = {"linked_accounts": [account(10, 1, last_synced_at=ts("2024-01-01"))], "platform_games": [game(5)],
+            "achievements": [achievement(1, 5), achievement(2, 5)], "user_achievements": [unlock(10, 1, "2024-02-01")]}
+    for name in SCHEMAS:
+        frame(spark, name, rows.get(name, [])).write.parquet(f"{folder}/{name}.parquet")
+    assert sync.new_unlocks_job(spark, folder).count() == sync.new_unlocks_job(spark, folder).count() == 1
+    frame(spark, "user_achievements", [unlock(10, 2, "2024-03-01")]).write.mode("overwrite").parquet(
+        f"{folder}/user_achievements.parquet")
+    assert sync.new_unlocks_job(spark, folder).count() == 1
+    assert sorted(r.seq for r in sync.announced_events(spark, folder).collect()) == [1, 2]
+    assert recent_unlocks_job(spark, folder, with_announced=True).count() == 2
