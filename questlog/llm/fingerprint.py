@@ -2,13 +2,13 @@
 
 A text's terms are the runs of five words that start at each of its words
 (shorter at the end), weighted by how often they occur; blanks separate words.
-The hash of a term picks a draw of two gamma variates and a uniform one, which
-give a quantised weight and a sampling value (improved consistent weighted
-sampling). Each term competes in one of ``SLOTS`` slots, chosen by its hash
-too; the least value fills the slot. So a term is sampled once, however many
-slots there are. Two texts put the same sample into a slot with a probability
-equal to the generalised Jaccard similarity of what falls there; the share of
-equal slots among those that either text fills estimates that of the texts.
+As weights are whole numbers, a term of weight w competes as w samples: one
+for each of its occurrences, numbered from 0. The hash of a sample picks one of
+``SLOTS`` slots; the least hash fills the slot. So a heavy term competes in as
+many slots as its weight allows, and a light one costs a single hash. Two texts
+share the lesser weight of each term and together hold the greater one, so the
+share of equal slots among those that either text fills is an unbiased estimate
+of their generalised Jaccard similarity.
 
 Only built-in column functions are used, and a text is fingerprinted within its
 row: no shuffle.
@@ -16,9 +16,6 @@ row: no shuffle.
 
 from __future__ import annotations
 
-import math
-import random
-from bisect import bisect_left
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,30 +27,8 @@ SLOTS = 128
 WORDS = 5
 #: Characters of one slot in a fingerprint, and what an unfilled slot shows.
 DIGITS, UNFILLED = 5, "-----"
-#: From the highest bits, a term's hash holds 7 of its slot, 14 of its draw and 43 others.
-SLOT_AT, DRAW_AT, DRAWS = 57, 43, 1 << 14
-LEAST_VALUE, FINE = -80.0, 160
-
-
-def _draws() -> list[tuple[float, float, float, float]]:
-    """``(value at weight 1, scale, level, shift)`` per draw, sorted.
-
-    Scale is a Gamma(2, 1) variate, level the logarithm of another one, shift a
-    uniform one. As draws are sorted by the sampling value of weight 1, hashes of
-    single terms order like their sampling values.
-    """
-    seeded = random.Random(20_101)
-    rows = []
-    for _ in range(DRAWS):
-        a, b, c, d, shift = (1 - seeded.random() for _ in range(5))
-        scale, level = -math.log(a * b), math.log(-math.log(c * d))
-        rows.append((level - scale * (1 - shift), scale, level, shift))
-    return sorted(rows)
-
-
-VALUES, SCALES, LEVELS, SHIFTS = map(list, zip(*_draws(), strict=True))
-#: The draw whose value at weight 1 is the next above ``LEAST_VALUE + k / FINE``.
-DRAW_OF = [min(bisect_left(VALUES, LEAST_VALUE + k / FINE), DRAWS - 1) for k in range(90 * FINE)]
+#: The 7 highest bits of a sample's hash are its slot.
+SLOT_AT = 57
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -61,28 +36,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _table(values: list[float] | list[int]) -> Column:
-    """A constant array; written as one text, since thousands of literals take long to plan."""
-    return F.split(F.lit(" ".join(map(str, values))), " ").cast("array<double>")
-
-
-def _heavier(term: Column, weight: Column) -> Column:
-    """The hash that a term of a weight above 1 competes with.
-
-    A quantised weight of 0 leaves the term as it is.
-    """
-    draw = F.shiftrightunsigned(term, DRAW_AT).bitwiseAND(DRAWS - 1).cast("int")
-
-    def moved(step: Column) -> Column:
-        value = F.get(_table(LEVELS), draw) - F.get(_table(SCALES), draw) * (step - F.get(_table(SHIFTS), draw) + 1)
-        place = F.greatest((value - LEAST_VALUE) * FINE, F.lit(0.0)).cast("int")
-        slot = F.shiftleft(F.shiftright(term, SLOT_AT), SLOT_AT)
-        return (slot.bitwiseOR(F.shiftleft(F.get(_table(DRAW_OF), place).cast("long"), DRAW_AT))
-                .bitwiseOR(F.shiftrightunsigned(F.xxhash64(term, step), 64 - DRAW_AT)))
-    steps = F.floor(F.log(weight) / F.get(_table(SCALES), draw) + F.get(_table(SHIFTS), draw))
-    return let(steps, lambda step: F.when(step <= 0, term).otherwise(moved(step)))
-
-
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a text: ``SLOTS`` marks of ``DIGITS`` characters."""
     words = F.transform(F.filter(F.split(text, " "), lambda word: word != ""), lambda word: F.xxhash64(word))
@@ -90,14 +43,16 @@ def fingerprint(text: Column) -> Column:
         own, lambda word, at: F.xxhash64(word, *(F.get(own, at + k) for k in range(1, WORDS)))))
 
     def weighted(own: Column) -> Column:
-        """Sorted terms and what the repeated ones turn into. More weight never
-        raises a sampling value, so the single ones may stay."""
+        """Sorted samples of sorted terms. A term is its own first sample; that
+        it stays repeated doesn't change which hash is the least."""
         ends = F.filter(F.sequence(F.lit(0), F.size(own) - 1), lambda at: (
             F.coalesce(F.get(own, at) == F.get(own, at + 1), F.lit(False))
             != F.coalesce(F.get(own, at) == F.get(own, at - 1), F.lit(False))))
-        heavier = let(ends, lambda end: F.filter(F.transform(end, lambda at, k: F.when(
-            k % 2 == 0, _heavier(F.get(own, at), F.get(end, k + 1) - at + 1))), lambda term: term.isNotNull()))
-        return F.when(F.size(own) > 0, let(heavier, lambda more: F.when(
+        further = let(ends, lambda end: F.flatten(F.filter(F.transform(end, lambda at, k: F.when(
+            k % 2 == 0, let(F.get(own, at), lambda term: F.transform(
+                F.sequence(F.lit(1), F.get(end, k + 1) - at), lambda number: F.xxhash64(term, number))))),
+            lambda samples: samples.isNotNull())))
+        return F.when(F.size(own) > 0, let(further, lambda more: F.when(
             F.size(more) > 0, F.sort_array(F.concat(own, more))).otherwise(own))).otherwise(own)
 
     def marks(own: Column) -> Column:

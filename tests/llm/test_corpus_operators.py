@@ -144,6 +144,25 @@ def test_fingerprints_estimate_weighted_similarity(spark, docs):
         assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
 
 
+def test_fingerprints_weigh_repeated_phrases(spark):
+    def terms(text):
+        words = text.split(" ")
+        return Counter(tuple(words[k:k + 5]) for k in range(len(words)))
+    rows = []
+    for k in range(40):
+        # Made-up texts that share a phrase, repeated up to 120 times, and little else.
+        phrase = sentence(k, 1 + k % 3)
+        one, other = (" ".join([*[phrase] * times, sentence(seed, 150)])
+                      for times, seed in ((40 + 2 * k, k + 100), (120, k + 200)))
+        a, b = terms(one), terms(other)
+        rows.append((one, other, sum((a & b).values()) / sum((a | b).values())))
+    near = fingerprint.likeness(fingerprint.fingerprint(F.col("a")), fingerprint.fingerprint(F.col("b")))
+    result = spark.createDataFrame(rows, "a string, b string, truth double").select("truth", near.alias("near")).toPandas()
+    assert result.truth.min() > 0.05 and result.truth.max() > 0.3
+    assert abs((result.near - result.truth).mean()) < 0.02
+    assert (result.near - result.truth).abs().max() < 0.15
+
+
 def test_url_rules_and_templates(spark):
     urls = ["HTTP://A.Example.com/en/1?x", "https://www.example.com/en/2#a", "x://b.net/es/9", "none", None, "x://", "x://c.org?q",
             *(f"http://h{k % 3}.net/fr/{k}" for k in range(30)), *(f"http://h{k % 3}.org/fr/{k}" for k in range(9))]
