@@ -109,27 +109,35 @@ def digest_history(digests: DataFrame) -> DataFrame:
     return digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
 
 
-def find_groups(digests: DataFrame, history: DataFrame) -> DataFrame:
-    """Group of every row of ``digests``: ``id, digest, keep_id, group_size``.
-
-    A row whose digest is in ``history`` gets the stored id and count. The
-    other rows are grouped among themselves; the largest id stays. Repeated
-    rows are separate members. Empty inputs give an empty result.
-    """
-    history = history.where("keep_id is not null")
+def deal(digests: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``digests`` and the index of ``history``, both with the ``bucket`` and
+    ``salt`` where they meet. There are enough buckets for all rows looked up
+    and all digests indexed."""
     total = history.agg(F.count(F.lit(1)), F.sum("copies")).first()
-    buckets = max(1, -(-max(total[0], (total[1] or 0)) // GROUP_ROWS))
+    buckets = max(1, -(-max(total[0], digests.count()) // GROUP_ROWS))
     bucket = F.pmod(F.xxhash64("digest"), F.lit(buckets))
     # The counts add up to the table's rows, so no more than HOT_DIGESTS digests reach this count.
     hot_from = max(GROUP_ROWS, (total[1] or 0) // HOT_DIGESTS)
     salts = F.when(F.col("copies") > hot_from, F.ceil(F.col("copies") / GROUP_ROWS)).otherwise(1).cast("int")
     known = history.withColumn("bucket", bucket).withColumn("salts", salts)
-    index = (known.groupBy("bucket").applyInArrow(_index_bucket, INDEX_SCHEMA)
+    index = (known.where("keep_id is not null").groupBy("bucket").applyInArrow(_index_bucket, INDEX_SCHEMA)
              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))))
     hot = known.where("salts > 1").select("digest", "salts")
     rows = (digests.join(F.broadcast(hot), "digest", "left")
             .select("id", "digest", bucket.alias("bucket"),
                     F.pmod(F.xxhash64("id"), F.coalesce("salts", F.lit(1))).cast("int").alias("salt")))
+    return rows, index
+
+
+def find_groups(digests: DataFrame, history: DataFrame) -> DataFrame:
+    """Group of every row of ``digests``: ``id, digest, keep_id, group_size``.
+
+    A row whose digest is in ``history`` gets the stored id and count. The
+    other rows, and those of digests stored without an id, are grouped among
+    themselves; the largest id stays. Repeated rows are separate members.
+    Empty inputs give an empty result.
+    """
+    rows, index = deal(digests, history)
     looked_up = written(rows.groupBy("bucket", "salt").cogroup(index.groupBy("bucket", "salt"))
                         .applyInArrow(_look_up, FOUND_SCHEMA), "digest-lookup")
     members = looked_up.where("keep_id is not null")
@@ -138,11 +146,6 @@ def find_groups(digests: DataFrame, history: DataFrame) -> DataFrame:
     return members.unionByName(others.join(own, "digest").select("id", "digest", "keep_id", "group_size"))
 
 
-def repeated_history(digests: DataFrame) -> DataFrame:
-    """History of a table that has no earlier one: its digests that repeat."""
-    return digest_history(digests).where("copies > 1")
-
-
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -151,7 +154,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``docs`` are ignored.
     """
     digests = written(text_digests(docs, id_col, text_col), "digests")
-    groups = find_groups(digests, written(repeated_history(digests), "digest-history"))
+    groups = find_groups(digests, written(digest_history(digests), "digest-history"))
     return groups.select(F.col("id").alias("doc_id"), "keep_id", "group_size",
                          F.coalesce(F.col("id") == F.col("keep_id"), F.lit(False)).alias("kept"),
                          F.lower(F.hex("digest")).alias("text_sha256"))

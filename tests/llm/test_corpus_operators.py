@@ -50,6 +50,23 @@ def test_exact_duplicates_match_grouping(docs):
         assert row.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_digests_without_copies_are_indexed_and_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "GROUP_ROWS", 50)
+    sizes = []
+
+    def seen(rows, purpose):
+        if purpose == "digest-history":
+            sizes.append(rows.count())
+        return rows
+    monkeypatch.setattr(exact_dedup, "written", seen)
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    groups = exact_dedup.exact_duplicates(docs)
+    assert sizes == [1000] and groups.where("kept and group_size = 1").count() == 1000
+    digests = exact_dedup.text_digests(docs)
+    rows, _ = exact_dedup.deal(digests, exact_dedup.digest_history(digests))
+    assert rows.groupBy("bucket", "salt").count().agg(F.max("count")).first()[0] < 100
+
+
 def test_similar_documents_match_all_pairs(docs, monkeypatch):
     texts = text_of(docs)
     sets = {}
