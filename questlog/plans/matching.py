@@ -175,27 +175,31 @@ def icon_coverage(t: Tables, external_games: DataFrame, titles_360: DataFrame) -
                       F.coalesce(F.col("_360"), F.lit(False)).alias("is_360"))
 
 
+def landed_catalogue(t: Tables) -> Tables:
+    """The tables with the landed detail and catalogue responses in the place
+    of the account responses, for the parsers that read those."""
+    return t.with_frames(landed_responses=t.landed_details)
+
+
 def exophase_catalogue(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """The external catalogue as landed: game lists give (title,
-    external_game_id); earned lists give (external_game_id, award_slug,
-    icon_url) keyed by the plain award slug."""
+    """The external Xbox catalogue as landed: game lists give (title,
+    external_game_id); earned lists, requested by game id, give
+    (external_game_id, award_slug, icon_url) keyed by the plain award slug."""
     from questlog.sources.landed import _parsed, responses
-    games = _parsed(responses(t, ("xbox", "ea", "ubisoft", "gog", "googleplay"), "games"),
-                    "games array<struct<master_id long, meta struct<title string, endpoint_awards string>>>")
-    g = (games.select("platform", F.explode("j.games").alias("x"))
-         .select(F.col("x.meta.title").alias("title"), F.col("x.master_id").alias("external_game_id"),
-                 "platform", F.regexp_extract(F.coalesce(F.col("x.meta.endpoint_awards"), F.lit("")),
-                                              r"/game/([^/]+)/", 1).alias("page_slug"))
+    details = landed_catalogue(t)
+    games = _parsed(responses(details, "xbox", "games"),
+                    "games array<struct<master_id long, meta struct<title string>>>")
+    g = (games.select(F.explode("j.games").alias("x"))
+         .select(F.col("x.meta.title").alias("title"), F.col("x.master_id").alias("external_game_id"))
          .filter(F.col("title").isNotNull()))
-    earned = _parsed(responses(t, ("xbox", "ea", "ubisoft", "gog", "googleplay"), "earned"),
+    earned = _parsed(responses(details, "xbox", "earned"),
                      "list array<struct<slug string, icons struct<m string, s string>>>")
-    icons = (earned.select("platform", F.col("request_key").alias("page_slug"), F.explode("j.list").alias("x"))
-             .select("platform", "page_slug", F.col("x.slug").alias("award_slug"),
+    icons = (earned.select(F.col("request_key").try_cast("long").alias("external_game_id"),
+                           F.explode("j.list").alias("x"))
+             .select("external_game_id", F.col("x.slug").alias("award_slug"),
                      F.coalesce(F.col("x.icons.m"), F.col("x.icons.s")).alias("icon_url"))
-             .filter(F.col("award_slug").isNotNull() & (F.col("award_slug") != ""))
-             .join(g.select("platform", "page_slug", "external_game_id"), ["platform", "page_slug"], "inner")
-             .select("external_game_id", "award_slug", "icon_url"))
-    return g.select("title", "external_game_id"), icons
+             .filter(F.col("award_slug").isNotNull() & (F.col("award_slug") != "")))
+    return g, icons
 
 
 def backfill_icons_job(spark, data_dir: str) -> DataFrame:
@@ -211,5 +215,6 @@ def icon_coverage_job(spark, data_dir: str) -> DataFrame:
     from questlog.sources.landed import ingest_xbox_titles
     t = Tables.read(spark, data_dir)
     games, _ = exophase_catalogue(t)
-    titles_360 = ingest_xbox_titles(t).filter(F.col("is_360")).select("name")
+    titles = ingest_xbox_titles(t).unionByName(ingest_xbox_titles(landed_catalogue(t)))
+    titles_360 = titles.filter(F.col("is_360")).select("name")
     return icon_coverage(t, games, titles_360)

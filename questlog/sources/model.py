@@ -65,6 +65,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "landed_responses": _schema(("platform", _S), ("account_id", _L), ("endpoint", _S),
                                 ("request_key", _S), ("page", _I), ("status", _I),
                                 ("fetched_at", _TS), ("body", _S)),
+    "landed_details": _schema(("platform", _S), ("account_id", _L), ("endpoint", _S),
+                              ("request_key", _S), ("page", _I), ("status", _I),
+                              ("fetched_at", _TS), ("body", _S)),
     "lookup_candidates": _schema(("provider", _S), ("target_id", _L), ("hit_rank", _I),
                                  ("rank", _I), ("candidate_id", _L),
                                  ("platform_ids", T.ArrayType(_I)), ("kind", _S), ("style", _S),

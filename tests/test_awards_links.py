@@ -83,3 +83,18 @@ def test_backfill_uses_aliases_and_award_slugs(spark):
     cov = {r.name: (r.missing_icons, r.alias, r.external_match, r.is_360) for r in matching.icon_coverage(
         t, ext_games, spark.createDataFrame([("other",)], "name string")).collect()}
     assert cov == {"PGR 4": (1, "project-gotham-racing-4", True, False), "Other": (1, None, False, True)}
+
+
+def test_external_catalogue_comes_from_landed_xbox_lists(spark):
+    def landed(platform, endpoint, body, key=None):
+        return {"platform": platform, "endpoint": endpoint, "request_key": key, "page": 1, "status": 200, "body": body}
+    t = tables(spark, platform_games=[game(1, "xbox", name="Lunar Spire")],
+               achievements=[achievement(10, 1, name="Fast Lap", icon_url=None),
+                             achievement(11, 1, name="Slow Lap", icon_url=None)],
+               landed_details=[
+                   landed("xbox", "games", '{"games": [{"master_id": 7, "meta": {"title": "LUNAR SPIRE\u00ae"}}]}'),
+                   landed("xbox", "earned", '{"list": [{"slug": "fast-lap", "icons": {"m": null, "s": "s.png"}}]}', "7"),
+                   landed("xbox", "earned", '{"list": [{"slug": "slow-', "7")],
+               landed_responses=[landed("ea", "games", '{"games": [{"master_id": 9, "meta": {"title": "Lunar Spire"}}]}')])
+    games, icons = matching.exophase_catalogue(t)
+    assert [tuple(r) for r in matching.backfill_icons(t, games, icons).collect()] == [(10, "s.png")]
