@@ -56,5 +56,40 @@ def rows_scoring(docs: DataFrame, score: Callable[[list[str]], Sequence[float]],
     return docs.mapInArrow(chosen, docs.schema)
 
 
+#: Keys that are joined by a broadcast because many rows hold them, at most.
+FREQUENT_KEYS = 10_000
+FREQUENT_ROWS = 4096
+
+
+def join_per_key(rows: DataFrame, facts: DataFrame, key: str, copies: str) -> DataFrame:
+    """``rows`` with the columns of ``facts``, which has one row per ``key``.
+
+    ``copies`` names the column of ``facts`` that counts the rows of a key. Keys
+    with very many rows would fill one task each; they are few, as the counts
+    add up to all rows, and are broadcast. Rows of other keys are shuffled.
+    """
+    total = facts.agg(F.sum(copies)).first()[0] or 0
+    most = max(FREQUENT_ROWS, total // FREQUENT_KEYS)
+    frequent = F.broadcast(facts.where(F.col(copies) > most))
+    others = rows.join(frequent.select(key), key, "left_anti").join(facts.where(F.col(copies) <= most), key)
+    return rows.join(frequent, key).unionByName(others)
+
+
+def whole_number_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int, shift: int = 0,
+                         largest: float = 2.0 ** 50) -> DataFrame:
+    """``vec_id, x``: each entry c of a vector as the whole number
+    ``floor(scale * c) + shift``.
+
+    Leaves out null vectors and those with an entry that is null, not finite,
+    or of ``largest`` or more in absolute value, where sums of squares no longer
+    fit a long.
+    """
+    c = F.col(vector_col).cast("array<double>")
+    usable = F.forall(c, lambda v: F.coalesce(F.abs(v) < largest, F.lit(False)))
+    return (rows.where(F.coalesce(usable, F.lit(False)))
+            .select(F.col(id_col).cast("long").alias("vec_id"),
+                    F.transform(c, lambda v: F.floor(v * scale).cast("long") + F.lit(shift)).alias("x")))
+
+
 def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
