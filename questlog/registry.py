@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from questlog.plans import (accounts, activity, awards, dedupe, enrich, guides, leaderboard, library,
-                            matching, statistics, sync)
+                            matching, rebuild, statistics, sync)
 from questlog.sources import html, landed
 from questlog.streaming import feeds, incremental, unlock_state
 
@@ -16,7 +16,7 @@ Job = Callable[..., DataFrame]
 
 def jobs() -> dict[str, Job]:
     modules = [leaderboard, statistics, activity, library, sync, accounts, enrich, guides, dedupe, awards, matching,
-               landed, html, feeds, unlock_state, incremental]
+               rebuild, landed, html, feeds, unlock_state, incremental]
     out: dict[str, Job] = {}
     for module in modules:
         for attr in dir(module):

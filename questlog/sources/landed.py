@@ -43,6 +43,17 @@ def responses(t: Tables, platform: str | tuple, endpoint: str) -> DataFrame:
             .filter(F.try_parse_json(F.col("body")).isNotNull()))
 
 
+def whole_landing(t: Tables) -> Tables:
+    """The catalogue with both landing tables read as one: the responses of the
+    regular sync calls and those of detail and catalogue calls."""
+    return t.with_frames(landed_responses=t.landed_responses.unionByName(t.landed_details))
+
+
+def detail_landing(t: Tables) -> Tables:
+    """The catalogue with only the responses of detail and catalogue calls."""
+    return t.with_frames(landed_responses=t.landed_details)
+
+
 def rejects(t: Tables) -> DataFrame:
     """Responses that cannot be used: failed requests and invalid JSON bodies."""
     lr = t.landed_responses
@@ -54,6 +65,11 @@ def rejects(t: Tables) -> DataFrame:
                     "reason"))
 
 
+def _text(path: str) -> Column:
+    """A text field, NULL when empty."""
+    return F.when(F.col(path) != "", F.col(path))
+
+
 def _parsed(df: DataFrame, schema: str) -> DataFrame:
     return df.withColumn("j", F.from_json(F.col("body"), schema))
 
@@ -220,6 +236,42 @@ def ingest_xbox_achievements(t: Tables) -> DataFrame:
         "fetched_at").distinct()
 
 
+def ingest_xbox_360_achievements(t: Tables) -> DataFrame:
+    """Staged rows from Xbox 360 achievement lists: an entry counts as unlocked
+    when it carries an unlock time, even one that can't be read as a time."""
+    resp = _parsed(responses(t, "xbox", "achievements_360"),
+                   "achievements array<struct<id string, name string, description string, lockedDescription string, "
+                   "gamerscore string, timeUnlocked string>>")
+    rows = (resp.select("account_id", "request_key", "fetched_at", F.explode("j.achievements").alias("a"))
+            .filter(F.col("a.id").isNotNull()))
+    return rows.select(
+        "account_id", F.col("request_key").alias("platform_app_id"), F.col("a.id").alias("platform_ach_id"),
+        F.col("a.name").alias("name"), F.coalesce(_text("a.description"), F.col("a.lockedDescription")).alias("description"),
+        F.lit(None).cast("string").alias("icon_url"), lenient_int(F.col("a.gamerscore")).alias("points"),
+        F.lit(None).cast("double").alias("rarity_pct"), F.col("a.timeUnlocked").isNotNull().alias("unlocked"),
+        parse_iso_utc(F.col("a.timeUnlocked")).alias("unlocked_at"), "fetched_at").distinct()
+
+
+def _xbox_list_sizes(t: Tables) -> DataFrame:
+    """Entries in each account's latest achievement list of a title, Xbox 360
+    lists and others apart: account_id, platform_app_id, is_360, listed."""
+    lists = responses(t, "xbox", "achievements").unionByName(responses(t, "xbox", "achievements_360"))
+    sizes = lists.select(
+        "account_id", F.col("request_key").alias("platform_app_id"), (F.col("endpoint") == "achievements_360").alias("is_360"),
+        _response_version().alias("version"),
+        F.coalesce(F.json_array_length(F.get_json_object("body", "$.achievements")), F.lit(0)).alias("listed"))
+    return pick_max(sizes, ["account_id", "platform_app_id", "is_360"], ["version"], ["listed"])
+
+
+def _with_xbox_totals(t: Tables, titles: DataFrame) -> DataFrame:
+    """Xbox library rows; a title reported with 0 achievements takes their
+    number from the account's achievement list for it, if there is one."""
+    unknown = titles.filter(F.col("total") == 0).drop("total")
+    filled = unknown.join(_xbox_list_sizes(t), ["account_id", "platform_app_id", "is_360"], "left")
+    return titles.filter(F.col("total") != 0).unionByName(
+        filled.withColumn("total", F.coalesce("listed", F.lit(0))).drop("listed"))
+
+
 # ---------------------------------------------------------------- PSN
 
 def _tier_points(tier: Column) -> Column:
@@ -290,6 +342,20 @@ def ingest_retro(t: Tables) -> DataFrame:
         "fetched_at").distinct()
 
 
+def ingest_retro_library(t: Tables) -> DataFrame:
+    """Staged RetroAchievements library rows from completion lists."""
+    resp = _parsed(responses(t, "retroachievements", "completion"),
+                   "Results array<struct<GameID string, Title string, ImageIcon string, NumAwardedToUser string, "
+                   "MaxPossible string>>")
+    rows = resp.select("account_id", "fetched_at", F.explode("j.Results").alias("x")).filter(F.col("x.GameID").isNotNull())
+    return rows.select(
+        "account_id", F.col("x.GameID").alias("platform_app_id"),
+        F.coalesce(F.col("x.Title"), F.concat(F.lit("Game "), F.col("x.GameID"))).alias("name"),
+        F.coalesce(lenient_int(F.col("x.NumAwardedToUser")), F.lit(0)).alias("earned"),
+        F.coalesce(lenient_int(F.col("x.MaxPossible")), F.lit(0)).alias("total"), "fetched_at",
+        F.col("x.ImageIcon").alias("icon_url")).distinct()
+
+
 # ---------------------------------------------------------------- Epic
 
 def ingest_epic(t: Tables) -> DataFrame:
@@ -308,6 +374,44 @@ def ingest_epic(t: Tables) -> DataFrame:
                     F.col("x.product.slug").alias("store_id"), "fetched_at").distinct())
 
 
+def ingest_epic_achievements(t: Tables) -> DataFrame:
+    """Staged Epic achievement rows.
+
+    Definitions are landed per account and sandbox and name the product; the
+    account's latest state of that product tells which are unlocked. Without a
+    landed state everything counts as locked.
+    """
+    record = _parsed(responses(t, "epic", "definitions"),
+                     "data struct<Achievement struct<productAchievementsRecordBySandbox struct<productId string, "
+                     "achievements array<struct<achievement struct<name string, unlockedDisplayName string, "
+                     "unlockedDescription string, lockedDescription string, XP string, rarity struct<percent string>, "
+                     "unlockedIconLink string, lockedIconLink string>>>>>>")
+    record = record.withColumn("r", F.col("j.data.Achievement.productAchievementsRecordBySandbox"))
+    defs = (record.filter(F.col("r.productId") != "")
+            .select("account_id", "request_key", "fetched_at", F.col("r.productId").alias("product"),
+                    F.explode("r.achievements.achievement").alias("a"))
+            .filter(F.col("a.name") != "").withColumn("ach", F.col("a.name")))
+    landed = responses(t, "epic", "player_achievements")
+    state = _parsed(landed, "data struct<PlayerProfile struct<playerProfile struct<productAchievements struct<"
+                            "data struct<playerAchievements array<struct<playerAchievement struct<"
+                            "achievementName string, unlocked string, unlockDate string>>>>>>>>")
+    entries = _latest_entries(landed, state.select(
+        "account_id", "request_key", _response_version().alias("_v"),
+        F.explode("j.data.PlayerProfile.playerProfile.productAchievements.data.playerAchievements.playerAchievement").alias("p")))
+    unlocks = (entries.filter(F.lower("p.unlocked") == "true")
+               .groupBy("account_id", F.col("request_key").alias("product"), F.col("p.achievementName").alias("ach"))
+               .agg(F.max(parse_iso_utc(F.col("p.unlockDate"))).alias("unlocked_at"))
+               .withColumn("unlocked", F.lit(True)))
+    icon = F.coalesce(F.when(F.col("unlocked"), F.col("a.unlockedIconLink")).otherwise(F.col("a.lockedIconLink")), F.lit(""))
+    return (defs.join(unlocks, ["account_id", "product", "ach"], "left").select(
+        "account_id", F.col("request_key").alias("platform_app_id"), F.col("ach").alias("platform_ach_id"),
+        F.coalesce(_text("a.unlockedDisplayName"), F.col("ach")).alias("name"),
+        F.coalesce(_text("a.unlockedDescription"), _text("a.lockedDescription")).alias("description"),
+        F.when(icon != "", F.regexp_replace(icon, "^http://", "https://")).alias("icon_url"),
+        lenient_int(F.col("a.XP")).alias("points"), lenient_double(F.col("a.rarity.percent")).alias("rarity_pct"),
+        F.coalesce("unlocked", F.lit(False)).alias("unlocked"), "unlocked_at", "fetched_at").distinct())
+
+
 # ---------------------------------------------------------------- Guild Wars 2
 
 def _gw2_details(t: Tables) -> DataFrame:
@@ -350,10 +454,12 @@ def ingest_gw2(t: Tables) -> DataFrame:
 
 
 def _gw2_catalogue_size(t: Tables) -> Column:
-    """Achievements in the latest landed list of all ids; NULL without one."""
-    lists = responses(t, "guildwars2", "achievements").filter(
-        F.get_json_object(F.col("body"), "$[0]").rlike("^[0-9]+$"))
-    return lists.agg(F.max_by(F.json_array_length("body"), "fetched_at")).scalar()
+    """Achievements in the latest landed list of all ids, which serves all
+    accounts; NULL without one."""
+    size = F.json_array_length("body")
+    lists = (responses(t, "guildwars2", "achievement_ids").filter(size.isNotNull())
+             .unionByName(responses(t, "guildwars2", "achievements").filter(F.get_json_object("body", "$[0]").rlike("^[0-9]+$"))))
+    return lists.agg(F.max_by(size, _response_version())).scalar()
 
 
 def ingest_gw2_library(t: Tables) -> DataFrame:
@@ -367,6 +473,19 @@ def ingest_gw2_library(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- Wargaming
 
+def _wargaming_players(t: Tables) -> DataFrame:
+    """Players in the landed medal payloads with their medals by category
+    (``cats``; NULL for a player without data) and the title they are for."""
+    resp = _parsed(responses(t, "wargaming", "account_achievements"),
+                   "data map<string, map<string, map<string, string>>>")
+    accounts = resp.select("account_id", "request_key", "fetched_at",
+                           F.explode(F.col("j.data")).alias("player", "cats"))
+    game = F.when(F.col("request_key").isin(WARGAMING_TANKS, WARGAMING_SHIPS), F.col("request_key")).otherwise(
+        F.when(F.exists(F.map_keys(F.col("cats")), lambda k: k != "achievements"), F.lit(WARGAMING_SHIPS))
+        .otherwise(F.lit(WARGAMING_TANKS)))
+    return accounts.withColumn("platform_app_id", game)
+
+
 def ingest_wargaming(t: Tables) -> DataFrame:
     """Staged Wargaming medal rows for the tank and ship titles.
 
@@ -376,14 +495,7 @@ def ingest_wargaming(t: Tables) -> DataFrame:
     its count is an integer above 0 or any object. An account whose data is
     null no longer has the title: one delete row is emitted for it.
     """
-    resp = _parsed(responses(t, "wargaming", "account_achievements"),
-                   "data map<string, map<string, map<string, string>>>")
-    accounts = resp.select("account_id", "request_key", "fetched_at",
-                           F.explode(F.col("j.data")).alias("player", "cats"))
-    game = F.when(F.col("request_key").isin(WARGAMING_TANKS, WARGAMING_SHIPS), F.col("request_key")).otherwise(
-        F.when(F.exists(F.map_keys(F.col("cats")), lambda k: k != "achievements"), F.lit(WARGAMING_SHIPS))
-        .otherwise(F.lit(WARGAMING_TANKS)))
-    accounts = accounts.withColumn("platform_app_id", game)
+    accounts = _wargaming_players(t)
     deletes = (accounts.filter(F.col("cats").isNull())
                .select("account_id", "platform_app_id", F.lit(None).cast("string").alias("platform_ach_id"),
                        F.lit(None).cast("int").alias("count"), F.lit(False).alias("unlocked"),
@@ -403,6 +515,38 @@ def ingest_wargaming(t: Tables) -> DataFrame:
                             "unlocked", F.lit(False).alias("is_delete"), "fetched_at").unionByName(deletes)
 
 
+def _medal_catalogue_sizes(t: Tables) -> DataFrame:
+    """Medals in the latest catalogue of each Wargaming title: platform_app_id,
+    medals. The tank catalogue maps medals by key; that of ships groups them by
+    category and names each medal."""
+    landed = responses(t, "wargaming", "medal_catalogue").filter(F.col("request_key").isin(WARGAMING_TANKS, WARGAMING_SHIPS))
+    tanks = F.json_object_keys(F.get_json_object("body", "$.data"))
+    by_category = F.from_json("body", "data map<string, map<string, struct<name string>>>")["data"]
+    ships = F.array_distinct(F.flatten(F.transform(F.map_values(by_category), lambda own: F.transform(
+        F.map_values(F.coalesce(own, F.create_map().cast("map<string, struct<name string>>"))), lambda medal: medal["name"]))))
+    medals = F.when(F.col("request_key") == WARGAMING_TANKS, F.size(tanks)).otherwise(
+        F.size(F.filter(ships, lambda name: name != "")))
+    sizes = landed.select(F.col("request_key").alias("platform_app_id"), _response_version().alias("version"),
+                          F.greatest(medals, F.lit(0)).alias("medals"))
+    return pick_max(sizes, ["platform_app_id"], ["version"], ["medals"])
+
+
+def _wargaming_library(t: Tables) -> DataFrame:
+    """One Wargaming library row per account, title and response; a row with
+    ``is_delete`` for accounts that no longer have the title. The total is the
+    size of the medal catalogue, or without one that of the player's list."""
+    key = ["account_id", "platform_app_id", "fetched_at"]
+    seen = _wargaming_players(t).groupBy(*key).agg(F.bool_and(F.col("cats").isNull()).alias("is_delete"))
+    counts = ingest_wargaming(t).filter(~F.col("is_delete")).groupBy(*key).agg(
+        F.count_if(F.col("count") > 0).cast("int").alias("earned"), F.count(F.lit(1)).cast("int").alias("own"))
+    total = F.coalesce(F.when(F.col("medals") > 0, F.col("medals")), F.col("own"), F.lit(0))
+    return (seen.join(counts, key, "left").join(F.broadcast(_medal_catalogue_sizes(t)), "platform_app_id", "left")
+            .select("account_id", "platform_app_id",
+                    F.when(F.col("platform_app_id") == WARGAMING_SHIPS, "World of Warships").otherwise("World of Tanks")
+                    .alias("name"), F.coalesce("earned", F.lit(0)).alias("earned"),
+                    F.when(F.col("is_delete"), 0).otherwise(total).alias("total"), "is_delete", "fetched_at"))
+
+
 # ---------------------------------------------------------------- Exophase (EA, Ubisoft, GOG, Google Play)
 
 AWARDS_PAGE_PATTERN = r"/game/([^/]+)/([^/]+)/"
@@ -459,6 +603,7 @@ def staged_achievements(t: Tables) -> DataFrame:
 
     wg = ingest_wargaming(t).filter(~F.col("is_delete"))
     parts = [shape(ingest_steam(t), "steam"), shape(ingest_xbox_achievements(t), "xbox"),
+             shape(ingest_xbox_360_achievements(t), "xbox"), shape(ingest_epic_achievements(t), "epic"),
              shape(ingest_psn(t), "psn"), shape(ingest_retro(t), "retroachievements"),
              shape(_gw2_rows(t), "guildwars2"), shape(wg, "wargaming"), shape(reconcile_awards(t))]
     out = parts[0]
@@ -484,29 +629,12 @@ def staged_games(t: Tables) -> DataFrame:
             cols["is_delete"] = F.lit(False)
         return df.select(*[cols[c].alias(c) for c in GAME_COLUMNS])
 
-    wg_del = (ingest_wargaming(t).filter(F.col("is_delete"))
-              .select("account_id", "platform_app_id", "fetched_at", F.lit("").alias("name"),
-                      F.lit(0).alias("earned"), F.lit(0).alias("total"), F.lit(True).alias("is_delete")))
-    wg_lib = (ingest_wargaming(t).filter(~F.col("is_delete"))
-              .groupBy("account_id", "platform_app_id", "fetched_at")
-              .agg(F.count_if("unlocked").alias("earned"), F.count(F.lit(1)).alias("total"))
-              .withColumn("name", F.when(F.col("platform_app_id") == WARGAMING_SHIPS, "World of Warships")
-                          .otherwise("World of Tanks")))
-    total = F.greatest(F.col("touched"), _gw2_catalogue_size(t))
-    gw2 = ingest_gw2_library(t).withColumn("name", F.lit("Guild Wars 2")).withColumn("total", total)
-    retro = (_parsed(responses(t, "retroachievements", "completion"),
-                     "Results array<struct<GameID string, Title string, ImageIcon string, "
-                     "NumAwardedToUser int, MaxPossible int>>")
-             .select("account_id", "fetched_at", F.explode("j.Results").alias("x"))
-             .select("account_id", "fetched_at", F.col("x.GameID").alias("platform_app_id"),
-                     F.col("x.Title").alias("name"), F.col("x.ImageIcon").alias("icon_url"),
-                     F.coalesce(F.col("x.NumAwardedToUser"), F.lit(0)).alias("earned"),
-                     F.coalesce(F.col("x.MaxPossible"), F.lit(0)).alias("total"))
-             .filter(F.col("platform_app_id").isNotNull()))
-    parts = [shape(ingest_steam_library(t), "steam"), shape(_xbox_titles(t), "xbox"),
-             shape(ingest_psn_titles(t), "psn"), shape(retro, "retroachievements"),
-             shape(ingest_epic(t), "epic"), shape(gw2, "guildwars2"), shape(wg_lib, "wargaming"),
-             shape(wg_del, "wargaming"), shape(ingest_exophase_games(t))]
+    gw2 = (ingest_gw2_library(t).withColumn("name", F.lit("Guild Wars 2"))
+           .withColumn("total", F.greatest(F.col("touched"), _gw2_catalogue_size(t))))
+    parts = [shape(ingest_steam_library(t), "steam"), shape(_with_xbox_totals(t, _xbox_titles(t)), "xbox"),
+             shape(ingest_psn_titles(t), "psn"), shape(ingest_retro_library(t), "retroachievements"),
+             shape(ingest_epic(t), "epic"), shape(gw2, "guildwars2"), shape(_wargaming_library(t), "wargaming"),
+             shape(ingest_exophase_games(t))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -516,6 +644,28 @@ def staged_games(t: Tables) -> DataFrame:
                       F.col("last_played_at").cast("timestamp"), F.col("is_delete").cast("boolean"), "fetched_at")
 
 
+def complete_library_totals(t: Tables) -> DataFrame:
+    """Library rows whose achievement total the title lists don't give.
+
+    Xbox titles reported with 0 achievements take the size of the account's
+    achievement list, Guild Wars 2 that of the id list for all accounts, and
+    Wargaming titles that of the medal catalogue. Of several responses for one
+    purpose the latest counts.
+    """
+    keep = ["account_id", "platform", "platform_app_id", "name", "earned", "total"]
+    xbox = _with_xbox_totals(t, _xbox_titles(t).filter(F.col("total") == 0)).withColumn("platform", F.lit("xbox"))
+    progress = responses(t, "guildwars2", "account_achievements").filter(F.json_array_length("body").isNotNull())
+    done = F.filter(F.from_json("body", "array<struct<done string>>"), lambda x: F.lower(x["done"]) == "true")
+    gw2 = (pick_max(progress.select("account_id", _response_version().alias("version"), F.size(done).alias("earned")),
+                    ["account_id"], ["version"], ["earned"])
+           .select("account_id", F.lit("guildwars2").alias("platform"), F.lit(GW2_APP_ID).alias("platform_app_id"),
+                   F.lit("Guild Wars 2").alias("name"), "earned", F.coalesce(_gw2_catalogue_size(t), F.lit(0)).alias("total")))
+    tanks_and_ships = (pick_max(_wargaming_library(t), ["account_id", "platform_app_id"], ["fetched_at"],
+                                ["is_delete", "name", "earned", "total"])
+                       .filter(~F.col("is_delete")).withColumn("platform", F.lit("wargaming")))
+    return xbox.select(keep).unionByName(gw2.select(keep)).unionByName(tanks_and_ships.select(keep))
+
+
 def normalize_landed_responses(t: Tables) -> DataFrame:
     """Row counts of one normalisation pass per platform and output table
     (staged games, staged achievements, rejects)."""
@@ -566,3 +716,23 @@ def normalize_landed_responses_job(spark, data_dir: str) -> DataFrame:
         parts.append(store.read(name, version).groupBy("platform").agg(F.count(F.lit(1)).alias("rows"))
                      .select("platform", F.lit(name).alias("output"), F.col("rows").cast("long")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def ingest_retro_library_job(spark, data_dir: str) -> DataFrame:
+    """Staged RetroAchievements library rows, one per game of each completion list."""
+    return ingest_retro_library(Tables.read(spark, data_dir)).drop("icon_url").distinct()
+
+
+def ingest_epic_achievements_job(spark, data_dir: str) -> DataFrame:
+    """Staged Epic achievements from the landed detail calls."""
+    return ingest_epic_achievements(detail_landing(Tables.read(spark, data_dir)))
+
+
+def ingest_xbox_360_achievements_job(spark, data_dir: str) -> DataFrame:
+    """Staged Xbox 360 achievements from the landed detail calls."""
+    return ingest_xbox_360_achievements(detail_landing(Tables.read(spark, data_dir)))
+
+
+def complete_library_totals_job(spark, data_dir: str) -> DataFrame:
+    """Library totals that need a list or catalogue beside the title list."""
+    return complete_library_totals(whole_landing(Tables.read(spark, data_dir)))
