@@ -7,12 +7,13 @@ slug, so every title expands only by its own number of words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questlog.functions.text import slug
 from questlog.operators.latest import pick_min
 from questlog.sources.model import Tables
+from questlog.sources.store import TableStore, dataset_root, fingerprint
 
 # External catalogue slugs for Xbox titles whose own slug differs (own slug -> external slug).
 TITLE_ALIASES = {
@@ -102,29 +103,49 @@ def backfill_icons(t: Tables, external_games: DataFrame, external_icons: DataFra
             .select("achievement_id", "icon_url"))
 
 
-def import_icons(t: Tables, payload: DataFrame, account_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _import_id() -> Column:
+    """Id of an achievement made from an imported award."""
+    return F.xxhash64(F.col("platform_game_id"), F.concat(F.lit("exo-"), F.col("award_slug")))
+
+
+def listed_icons(imports: DataFrame) -> DataFrame:
+    """The icons of each import as one row each, with the order they came in."""
+    return imports.select("game_name", "account_id", F.struct("imported_at", "import_id").alias("order"),
+                          F.posexplode("icons").alias("place", "icon")).select(
+        "game_name", "account_id", F.col("icon.name").alias("award_name"), F.col("icon.icon_url").alias("icon_url"),
+        F.struct("order", "place").alias("order"))
+
+
+def import_icons(t: Tables, payload: DataFrame, account_id: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply an icon import ``payload`` of (game_name, award_name, icon_url).
 
     The game resolves through :func:`match_titles`. Awards whose slug equals
     an achievement's name slug overwrite that icon; the others become new
     achievements with id ``exo-<slug>`` and a locked state for ``account_id``.
-    Returns (next achievements, new locked unlock rows, per-game report with
-    found, updated and created counts).
+    With the columns of :func:`listed_icons` the latest icon that isn't missing
+    wins, and a new achievement is locked for the account of the import that
+    brought it first. Returns (next achievements, new locked unlock rows,
+    per-game report with found, updated and created counts).
     """
+    if "order" not in payload.columns:
+        payload = payload.withColumns({"order": F.lit(0), "account_id": F.lit(account_id).cast("long")})
     resolved = match_titles(t, payload.select(F.col("game_name").alias("title")))
-    rows = (payload.join(resolved.withColumnRenamed("title", "game_name"), "game_name", "inner")
-            .filter(F.col("platform_game_id").isNotNull())
-            .withColumn("award_slug", slug(F.col("award_name"))).filter(F.col("award_slug") != ""))
-    rows = pick_min(rows, ["platform_game_id", "award_slug"], ["award_name"], ["game_name", "award_name", "icon_url"])
+    listed = (payload.join(resolved.withColumnRenamed("title", "game_name"), "game_name", "inner")
+              .filter(F.col("platform_game_id").isNotNull())
+              .withColumn("award_slug", slug(F.col("award_name"))).filter(F.col("award_slug") != "")
+              .withColumn("order", F.struct("order", "award_name", "icon_url")))
+    rows = listed.groupBy("platform_game_id", "award_slug").agg(
+        F.max_by("award_name", "order").alias("award_name"), F.min_by("account_id", "order").alias("account_id"),
+        F.max_by("icon_url", F.when(F.col("icon_url") != "", F.col("order"))).alias("icon_url"))
     ach = t.achievements.withColumn("award_slug", slug(F.col("name")))
     matched = (ach.select(F.col("id").alias("achievement_id"), "platform_game_id", "award_slug")
-               .join(rows, ["platform_game_id", "award_slug"], "inner"))
+               .join(rows.filter(F.col("icon_url").isNotNull()), ["platform_game_id", "award_slug"], "inner"))
     updates = pick_min(matched, ["achievement_id"], ["award_slug"], ["icon_url"])
     created = (rows.join(ach.select("platform_game_id", "award_slug"), ["platform_game_id", "award_slug"], "left_anti")
-               .select("platform_game_id", "game_name", "award_slug", "award_name", "icon_url"))
+               .select("platform_game_id", "account_id", "award_slug", "award_name", "icon_url"))
     base_seq = t.achievements.agg(F.coalesce(F.max("created_seq"), F.lit(0))).scalar()
     new_ach = created.select(
-        F.xxhash64(F.col("platform_game_id"), F.concat(F.lit("exo-"), F.col("award_slug"))).alias("id"),
+        _import_id().alias("id"),
         "platform_game_id", F.concat(F.lit("exo-"), F.col("award_slug")).alias("platform_ach_id"),
         F.col("award_name").alias("name"), F.lit(None).cast("string").alias("description"), "icon_url",
         F.lit(None).cast("int").alias("points"), F.lit(None).cast("double").alias("rarity_pct"),
@@ -134,8 +155,8 @@ def import_icons(t: Tables, payload: DataFrame, account_id: int) -> tuple[DataFr
                 .select(*[F.coalesce(F.col("u.icon_url"), F.col("a.icon_url")).alias("icon_url") if c == "icon_url"
                           else F.col(f"a.{c}") for c in t.achievements.columns]))
     next_ach = existing.unionByName(new_ach)
-    locked = new_ach.select(F.lit(account_id).cast("long").alias("linked_account_id"),
-                            F.col("id").alias("achievement_id"), F.lit(False).alias("unlocked"),
+    locked = created.select(F.col("account_id").alias("linked_account_id"), _import_id().alias("achievement_id"),
+                            F.lit(False).alias("unlocked"),
                             F.lit(None).cast("timestamp").alias("unlocked_at"))
     report = (rows.groupBy("platform_game_id").agg(F.count(F.lit(1)).alias("found"))
               .join(updates.join(ach.select(F.col("id").alias("achievement_id"), "platform_game_id"), "achievement_id")
@@ -175,18 +196,12 @@ def icon_coverage(t: Tables, external_games: DataFrame, titles_360: DataFrame) -
                       F.coalesce(F.col("_360"), F.lit(False)).alias("is_360"))
 
 
-def landed_catalogue(t: Tables) -> Tables:
-    """The tables with the landed detail and catalogue responses in the place
-    of the account responses, for the parsers that read those."""
-    return t.with_frames(landed_responses=t.landed_details)
-
-
 def exophase_catalogue(t: Tables) -> tuple[DataFrame, DataFrame]:
     """The external Xbox catalogue as landed: game lists give (title,
     external_game_id); earned lists, requested by game id, give
     (external_game_id, award_slug, icon_url) keyed by the plain award slug."""
-    from questlog.sources.landed import _parsed, responses
-    details = landed_catalogue(t)
+    from questlog.sources.landed import _parsed, detail_landing, responses
+    details = detail_landing(t)
     games = _parsed(responses(details, "xbox", "games"),
                     "games array<struct<master_id long, meta struct<title string>>>")
     g = (games.select(F.explode("j.games").alias("x"))
@@ -212,9 +227,20 @@ def backfill_icons_job(spark, data_dir: str) -> DataFrame:
 def icon_coverage_job(spark, data_dir: str) -> DataFrame:
     """Icon coverage per Xbox game name against the landed external catalogue
     and the landed Xbox title lists (for the 360 flag)."""
-    from questlog.sources.landed import ingest_xbox_titles
+    from questlog.sources.landed import detail_landing, ingest_xbox_titles
     t = Tables.read(spark, data_dir)
     games, _ = exophase_catalogue(t)
-    titles = ingest_xbox_titles(t).unionByName(ingest_xbox_titles(landed_catalogue(t)))
+    titles = ingest_xbox_titles(t).unionByName(ingest_xbox_titles(detail_landing(t)))
     titles_360 = titles.filter(F.col("is_360")).select("name")
     return icon_coverage(t, games, titles_360)
+
+
+def import_icons_job(spark, data_dir: str) -> DataFrame:
+    """Apply all icon imports: write the next achievements, the locked states
+    of new ones and the counts per game as one version; returns the counts."""
+    t = Tables.read(spark, data_dir)
+    store = TableStore(spark, dataset_root(spark, data_dir, "import_icons"))
+    version = fingerprint(t.icon_imports)
+    achievements, locked, report = import_icons(t, listed_icons(t.icon_imports))
+    store.publish(version, {"achievements": achievements, "locked": locked, "report": report})
+    return store.read("report", version)

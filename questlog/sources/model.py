@@ -68,6 +68,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "landed_details": _schema(("platform", _S), ("account_id", _L), ("endpoint", _S),
                               ("request_key", _S), ("page", _I), ("status", _I),
                               ("fetched_at", _TS), ("body", _S)),
+    "account_requests": _schema(("request_id", _L), ("user_id", _L), ("platform", _S), ("external_id", _S),
+                                ("credentials", T.MapType(_S, _S)), ("requested_at", _TS)),
+    "icon_imports": _schema(("import_id", _L), ("account_id", _L), ("game_name", _S),
+                            ("icons", T.ArrayType(_schema(("name", _S), ("icon_url", _S)))), ("imported_at", _TS)),
     "lookup_candidates": _schema(("provider", _S), ("target_id", _L), ("hit_rank", _I),
                                  ("rank", _I), ("candidate_id", _L),
                                  ("platform_ids", T.ArrayType(_I)), ("kind", _S), ("style", _S),

@@ -37,7 +37,7 @@ def work_root(spark: SparkSession) -> str:
 
 
 #: Raise this when stored state can no longer be read by newer code.
-STATE_FORMAT = 2
+STATE_FORMAT = 3
 
 
 def dataset_root(spark: SparkSession, data_dir: str, purpose: str) -> str:

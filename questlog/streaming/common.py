@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from questlog.session import ensure_utc
 from questlog.sources.model import SCHEMAS, table_path
@@ -38,18 +40,65 @@ def run_available(query) -> None:
         raise query.exception()
 
 
+def _input_files(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:
+    """Path, size and time of every file of some tables."""
+    paths = [table_path(data_dir, name) for name in tables]
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+            .select("path", "length", "modificationTime"))
+
+
+def stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    return dataset_root(spark, data_dir, f"stream/{name}")
+
+
+def follow(spark: SparkSession, data_dir: str, name: str, tables: Sequence[str],
+           start: Callable[[str], StreamingQuery]) -> str:
+    """Bring a stream's state up to date with its input; returns where the state lies.
+
+    ``start(root)`` starts an ``availableNow`` query that keeps its state and
+    checkpoint under ``root``. New files continue the state. If a file that was
+    read before is replaced or gone, the state no longer equals the tables; a
+    new one is then built in another folder.
+    """
+    root = stream_root(spark, data_dir, name)
+    noted = f"{root}/inputs"
+    schema = "path string, length long, modificationTime timestamp, restart int"
+
+    def known() -> DataFrame:
+        try:
+            return spark.read.schema(schema).parquet(noted)
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+
+    restart = known().agg(F.coalesce(F.max("restart"), F.lit(0))).first()[0]
+    columns = ["path", "length", "modificationTime"]
+    if not known().where(F.col("restart") == restart).join(
+            _input_files(spark, data_dir, tables), columns, "left_anti").isEmpty():
+        restart += 1
+
+    def note() -> None:
+        new = _input_files(spark, data_dir, tables).join(known().where(F.col("restart") == restart), columns, "left_anti")
+        new.withColumn("restart", F.lit(restart)).write.mode("append").parquet(noted)
+
+    place = f"{root}/restart-{restart}" if restart else root
+    note()  # before, in case this run stops half-way
+    run_available(start(place))
+    note()  # files that arrived meanwhile may have been read
+    return place
+
+
 class BucketedUpsertSink:
-    """``foreachBatch`` sink keeping one row per key in a table updated in place.
+    """``foreachBatch`` sink keeping one row per key in a table.
 
-    The table is partitioned by a hash bucket of the key. Each micro-batch
-    rewrites only the buckets its updated keys fall in (dynamic partition
-    overwrite): the bucket's current rows minus the updated keys, plus the
-    updated rows. Work per batch grows with the batch, not with the table.
+    The table is cut into hash buckets of the key. Each micro-batch writes only
+    the buckets its updated keys fall in, to a folder of its own: the bucket's
+    current rows minus the updated keys, plus the updated rows. A commit then
+    lists the folder that holds each bucket. Work per batch grows with the
+    batch, not with the table, and a batch that stops half-way leaves the
+    committed buckets as they were.
 
-    The rows a stateful aggregation emits in update mode are the full latest
-    value of each key, so applying a batch twice gives the same table: a
-    batch replayed after a failure, or stopped half-way through its write,
-    converges to the right state.
+    A batch starts from the buckets committed before it, so applying it twice
+    gives the same table. Replaced buckets stay on disk.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int):
@@ -58,52 +107,64 @@ class BucketedUpsertSink:
         self.keys = keys
         self.buckets = buckets
 
-    def read(self) -> DataFrame | None:
+    def _holders(self, before: int | None = None) -> dict[int, int]:
+        """The batch whose folder holds each bucket, by the last commit before a batch."""
         try:
-            return self.spark.read.parquet(self.path)
+            commits = (self.spark.read.schema("bucket int, holder long, batch long").option("recursiveFileLookup", "true")
+                       .json(f"{self.path}/commits"))
         except AnalysisException:
-            return None
+            return {}
+        if before is not None:
+            commits = commits.where(F.col("batch") < before)
+        last = commits.agg(F.max("batch")).first()[0]
+        return {row.bucket: row.holder for row in commits.where(F.col("batch") == last).collect()}
+
+    def _rows(self, holders: dict[int, int]) -> DataFrame | None:
+        paths = [f"{self.path}/batch={holder}/bucket={bucket}" for bucket, holder in sorted(holders.items())]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def read(self) -> DataFrame | None:
+        return self._rows(self._holders())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")).persist()
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        keyed = batch.withColumn("bucket", bucket).persist()
         try:
             # At most ``buckets`` values: the bucket ids this batch touches.
-            touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+            touched = [row.bucket for row in keyed.select("bucket").distinct().collect()]
             if not touched:
                 return
-            current = self.read()
-            merged = rows
+            holders = self._holders(batch_id)
+            current = self._rows({number: holders[number] for number in touched if number in holders})
+            merged = keyed
             if current is not None:
-                kept = (current.filter(F.col("bucket").isin(touched))
-                        .join(rows.select(*self.keys, "bucket"), self.keys + ["bucket"], "left_anti"))
-                # Reliable checkpoint: the rewrite must not read the files it replaces.
-                merged = kept.unionByName(rows).checkpoint()
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(self.path))
+                merged = current.join(keyed.select(*self.keys), self.keys, "left_anti").withColumn("bucket", bucket).unionByName(keyed)
+            (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{self.path}/batch={batch_id}"))
+            holders.update(dict.fromkeys(touched, batch_id))
+            commit = [(number, holder, batch_id) for number, holder in holders.items()]
+            (self.spark.createDataFrame(commit, "bucket int, holder long, batch long").coalesce(1)
+             .write.mode("overwrite").json(f"{self.path}/commits/{batch_id:012d}"))
         finally:
-            rows.unpersist()
-
-
-def stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    return dataset_root(spark, data_dir, f"stream/{name}")
+            keyed.unpersist()
 
 
 def state_buckets(spark: SparkSession) -> int:
-    """Bucket count for a streaming state table: the session's shuffle
-    partition count. It is part of the state's location (see the jobs), so a
+    """Bucket count for a streaming state table: a few for each shuffle
+    partition, so that a small batch touches a small part. It is part of the state's location (see the jobs), so a
     different count starts a fresh checkpoint and table instead of mixing
     two bucketings of the same keys."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the unlock event feed into the shared event table (exactly once,
     through the file sink's commit log) and return the table."""
-    root = stream_root(spark, data_dir, "unlock_events")
-    query = (table_stream(spark, data_dir, "unlock_events").writeStream.format("parquet")
-             .option("path", f"{root}/table").option("checkpointLocation", f"{root}/checkpoint")
-             .outputMode("append").trigger(availableNow=True).start())
-    run_available(query)
+    def start(root: str) -> StreamingQuery:
+        return (table_stream(spark, data_dir, "unlock_events").writeStream.format("parquet")
+                .option("path", f"{root}/table").option("checkpointLocation", f"{root}/checkpoint")
+                .outputMode("append").trigger(availableNow=True).start())
+    root = follow(spark, data_dir, "unlock_events", ["unlock_events"], start)
     return spark.read.schema(SCHEMAS["unlock_events"]).parquet(f"{root}/table")
 
 

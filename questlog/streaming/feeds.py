@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from questlog.functions.timeutil import as_datetime, ts_literal
 from questlog.operators.paging import top_k
@@ -11,8 +12,7 @@ from questlog.plans.common import visible_user_rows
 from questlog.plans.sync import announced_events
 from questlog.sources.model import SCHEMAS, Tables
 from questlog.sources.store import ensure_checkpoint_dir
-from questlog.streaming.common import (BucketedUpsertSink, event_table, run_available, state_buckets,
-                                      stream_root, table_stream)
+from questlog.streaming.common import BucketedUpsertSink, event_table, follow, state_buckets, table_stream
 
 RECENT_PER_USER = 15
 FAMILY_FEED_SIZE = 30
@@ -83,15 +83,15 @@ def live_activity_counts_job(spark: SparkSession, data_dir: str, files_per_batch
     from the checkpointed state.
     """
     buckets = state_buckets(spark)
-    root = stream_root(spark, data_dir, f"live_activity_counts-b{buckets}")
     ensure_checkpoint_dir(spark)
-    sink = BucketedUpsertSink(spark, f"{root}/table", ["user_id", "day"], buckets)
-    stream = table_stream(spark, data_dir, "unlock_events", files_per_batch)
-    query = (live_counts(stream).writeStream.outputMode("update")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(sink).trigger(availableNow=True).start())
-    run_available(query)
-    latest = sink.read()
+
+    def table(root: str) -> BucketedUpsertSink:
+        return BucketedUpsertSink(spark, f"{root}/table", ["user_id", "day"], buckets)
+
+    def start(root: str) -> StreamingQuery:
+        return (live_counts(table_stream(spark, data_dir, "unlock_events", files_per_batch)).writeStream.outputMode("update")
+                .option("checkpointLocation", f"{root}/checkpoint").foreachBatch(table(root)).trigger(availableNow=True).start())
+    latest = table(follow(spark, data_dir, f"live_activity_counts-b{buckets}", ["unlock_events"], start)).read()
     if latest is None:
         return spark.createDataFrame([], "user_id long, day date, unlocks long, points long")
     return latest.select("user_id", "day", F.col("unlocks").cast("long"), F.col("points").cast("long"))

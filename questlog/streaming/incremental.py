@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from questlog.plans import sync
 from questlog.sources import landed
 from questlog.sources.model import SCHEMAS, Tables
 from questlog.sources.store import TableStore
-from questlog.streaming.common import run_available, stream_root, table_stream
+from questlog.streaming.common import follow, table_stream
 
 MODEL_TABLES = ("platform_games", "achievements", "user_games", "user_achievements", "linked_accounts",
                 "sync_runs", "unlock_events")
@@ -95,13 +96,14 @@ class _RoundWriter:
 
 def incremental_sync_job(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Run every pending sync round and return the reports of all committed rounds."""
-    root = stream_root(spark, data_dir, "incremental_sync")
+    base = Tables.read(spark, data_dir)
+
+    def start(root: str) -> StreamingQuery:
+        return (table_stream(spark, data_dir, "landed_responses", files_per_batch).writeStream
+                .option("checkpointLocation", f"{root}/checkpoint")
+                .foreachBatch(_RoundWriter(spark, base, TableStore(spark, f"{root}/model"))).trigger(availableNow=True).start())
+    root = follow(spark, data_dir, "incremental_sync", ["landed_responses", *MODEL_TABLES], start)
     store = TableStore(spark, f"{root}/model")
-    writer = _RoundWriter(spark, Tables.read(spark, data_dir), store)
-    query = (table_stream(spark, data_dir, "landed_responses", files_per_batch).writeStream
-             .option("checkpointLocation", f"{root}/checkpoint").foreachBatch(writer)
-             .trigger(availableNow=True).start())
-    run_available(query)
     versions = store.committed_versions()
     reports = [store.read("round_report", v) for v in versions]
     if not reports:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from questlog.sources.store import ensure_checkpoint_dir
-from questlog.streaming.common import (BucketedUpsertSink, run_available, state_buckets, stream_root,
-                                      table_stream)
+from questlog.streaming.common import BucketedUpsertSink, follow, state_buckets, table_stream
 
 STATE_KEY = ["account_id", "platform", "platform_app_id", "platform_ach_id"]
 
@@ -30,15 +30,15 @@ def stream_unlock_state_job(spark: SparkSession, data_dir: str, files_per_batch:
     """Keep the latest unlock state per key while staged rows stream in; each
     micro-batch's changed keys are upserted in place into the state table."""
     buckets = state_buckets(spark)
-    root = stream_root(spark, data_dir, f"unlock_state-b{buckets}")
     ensure_checkpoint_dir(spark)
-    sink = BucketedUpsertSink(spark, f"{root}/table", STATE_KEY, buckets)
-    stream = table_stream(spark, data_dir, "stg_achievements", files_per_batch)
-    query = (latest_state(stream).writeStream.outputMode("update")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(sink).trigger(availableNow=True).start())
-    run_available(query)
-    latest = sink.read()
+
+    def table(root: str) -> BucketedUpsertSink:
+        return BucketedUpsertSink(spark, f"{root}/table", STATE_KEY, buckets)
+
+    def start(root: str) -> StreamingQuery:
+        return (latest_state(table_stream(spark, data_dir, "stg_achievements", files_per_batch)).writeStream.outputMode("update")
+                .option("checkpointLocation", f"{root}/checkpoint").foreachBatch(table(root)).trigger(availableNow=True).start())
+    latest = table(follow(spark, data_dir, f"unlock_state-b{buckets}", ["stg_achievements"], start)).read()
     if latest is None:
         return spark.createDataFrame([], "account_id long, platform string, platform_app_id string, "
                                          "platform_ach_id string, unlocked boolean, unlocked_at timestamp, "

@@ -1,6 +1,6 @@
 """Deletes, guide link clearing, pinned covers and sync status views."""
 
-from questlog.plans import accounts, enrich
+from questlog.plans import accounts, connect, enrich
 from tests.builders import account, achievement, game, library, tables, ts, unlock, user
 
 
@@ -85,6 +85,6 @@ def test_rejected_connect_request_changes_nothing(spark):
     requests = spark.createDataFrame([
         (1, 7, "steam", "a", "A", {"api_key": "K"}), (2, 7, "steam", "b", "B", {}),
         (3, 7, "wargaming", "w", "W", {"app_id": "K"}), (4, 7, "gog", "g", "G", {})], REQUEST)
-    rows = {r.external_id: r for r in accounts.merge_accounts(t.linked_accounts, requests).collect()}
+    rows = {r.external_id: r for r in connect.merge_accounts(t.linked_accounts, requests).collect()}
     assert {k: r.outcome for k, r in rows.items()} == {"ext4": "kept", "a": "connected", "g": "connected"}
     assert rows["a"].created_seq > 4 and rows["g"].created_seq > 4 and rows["a"].created_seq != rows["g"].created_seq

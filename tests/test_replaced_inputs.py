@@ -27,7 +27,8 @@ def test_version_changes_with_any_table_of_the_folder(spark, tmp_path):
 
 
 def test_replaced_unlocks_are_counted_anew(spark, data_root, tmp_path):
-    shutil.copytree(f"{data_root}/sf0.001", tmp_path / "data")
+    shutil.copytree(f"{data_root}/sf0.001", tmp_path / "data", copy_function=shutil.copyfile)
+    (tmp_path / "data").chmod(0o755)
     def unlocks():
         rows = accounts.cascade_delete_job(spark, str(tmp_path / "data")).collect()
         return next(row.rows_remaining for row in rows if row.table_name == "user_achievements")

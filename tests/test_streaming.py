@@ -2,11 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from questlog.sources.model import SCHEMAS
 from questlog.streaming import feeds, unlock_state
-from questlog.streaming.common import stream_root
+from questlog.streaming.common import BucketedUpsertSink, stream_root
 from tests.builders import frame, ts
 
 
@@ -83,3 +84,35 @@ def test_family_feed_checks_visibility_at_read_time(spark, tmp_path):
     rows = feeds.family_activity_job(spark, folder, requester=1)
     assert {r.user_id for r in rows.collect()} == {1, 2}
     assert [(r.seq, r.is_you) for r in rows.orderBy("recency").collect()][:2] == [(9, True), (7, False)]
+
+
+def test_replaced_files_start_afresh_and_new_ones_continue(spark, tmp_path):
+    folder = str(tmp_path)
+    path = write_parts(spark, folder, "unlock_events", [[event(i, 1, f"2024-01-{i:02d}", f"a{i}") for i in range(1, 9)]])
+    staged = write_parts(spark, folder, "stg_achievements", [[stg(1, "A", "2024-01-02"), stg(1, "B", "2024-01-02")]])
+
+    def results():
+        return (sorted(r.seq for r in feeds.recent_unlocks_job(spark, folder).collect()),
+                sum(r.unlocks for r in feeds.live_activity_counts_job(spark, folder).collect()),
+                sorted(r.platform_ach_id for r in unlock_state.stream_unlock_state_job(spark, folder).collect()))
+    assert results() == ([*range(1, 9)], 8, ["A", "B"])
+    frame(spark, "unlock_events", [event(i, 1, f"2024-02-{i:02d}", f"b{i}") for i in range(1, 4)]).write.mode("overwrite").parquet(path)
+    frame(spark, "stg_achievements", [stg(1, "C", "2023-01-01")]).write.mode("overwrite").parquet(staged)
+    assert results() == ([1, 2, 3], 3, ["C"])
+    write_parts(spark, folder, "unlock_events", [[event(4, 1, "2024-02-01", "new")]])
+    assert results() == ([1, 2, 3, 4], 4, ["C"])
+
+
+def test_a_batch_stopped_while_writing_loses_no_row(spark, tmp_path, monkeypatch):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "k long, v long")
+    sink = BucketedUpsertSink(spark, str(tmp_path / "table"), ["k"], 3)
+    sink(batch(*((k, 0) for k in range(20))), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "createDataFrame", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            sink(spark.range(1).selectExpr("id as k", "7L as v"), 1)
+    assert rows_of(sink.read()) == [(k, 0) for k in range(20)]
+    for _ in range(2):  # the batch is replayed, twice
+        sink(batch((0, 7), (50, 7)), 1)
+        assert rows_of(sink.read()) == [(0, 7), *((k, 0) for k in range(1, 20)), (50, 7)]
