@@ -11,6 +11,7 @@ from questlog.functions.timeutil import as_datetime, ts_literal
 from questlog.operators.islands import day_runs
 from questlog.operators.paging import top_k
 from questlog.plans.common import account_owner, timed_unlocks
+from questlog.plans.daily import on_stored_totals
 from questlog.sources.model import Tables, table_job
 
 HEATMAP_DAYS = 371  # 53 weeks
@@ -22,10 +23,18 @@ def daily_heatmap(t: Tables, as_of=None) -> DataFrame:
     The cutoff is an instant, so the first day may be partial; there is no
     upper bound.
     """
-    start = ts_literal(as_datetime(as_of) - dt.timedelta(days=HEATMAP_DAYS))
-    return (timed_unlocks(t).filter(F.col("unlocked_at") >= start)
-            .groupBy("user_id", F.to_date("unlocked_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("unlocks")))
+    start = as_datetime(as_of) - dt.timedelta(days=HEATMAP_DAYS)
+    stored, recent = t.given("daily_totals"), F.col("unlocked_at") >= ts_literal(start)
+    if stored is not None:
+        midnight = dt.datetime.combine(start.date(), dt.time())
+        whole = stored.filter((F.col("unlocks") > 0) & (F.col("day") >= F.lit(start.date()))).select("user_id", "day", "unlocks")
+        if start == midnight:
+            return whole
+        # Totals can't tell which unlocks of the first day came after the cutoff.
+        recent = recent & (F.col("unlocked_at") < ts_literal(midnight + dt.timedelta(days=1)))
+    counted = (timed_unlocks(t).filter(recent).groupBy("user_id", F.to_date("unlocked_at").alias("day"))
+               .agg(F.count(F.lit(1)).alias("unlocks")))
+    return counted if stored is None else whole.filter(F.col("day") > F.lit(start.date())).unionByName(counted)
 
 
 def _calendar_bounds(as_of) -> tuple[dt.date, dt.date, dt.date]:
@@ -117,8 +126,8 @@ def activity_report(t: Tables, as_of=None) -> DataFrame:
         F.coalesce(F.col("total_playtime_minutes"), F.lit(0)).cast("long").alias("total_playtime_minutes"))
 
 
-daily_heatmap_job = table_job(daily_heatmap)
+daily_heatmap_job = on_stored_totals(daily_heatmap)
 heatmap_calendar_job = table_job(heatmap_calendar)
-recent_streaks_job = table_job(recent_streaks)
+recent_streaks_job = on_stored_totals(recent_streaks)
 activity_feed_job = table_job(activity_feed)
 activity_report_job = table_job(activity_report)

@@ -18,6 +18,7 @@ from questlog.functions.timeutil import as_date
 from questlog.operators.islands import day_runs, longest_run
 from questlog.operators.paging import top_k
 from questlog.plans.common import account_owner, timed_unlocks, unlocked_states
+from questlog.plans.daily import on_stored_totals
 from questlog.sources.model import Tables, table_job
 
 
@@ -151,7 +152,11 @@ def completion_histogram(t: Tables) -> DataFrame:
 
 
 def daily_unlocks(t: Tables) -> DataFrame:
-    """(user_id, day, unlocks) over all timed unlocks."""
+    """(user_id, day, unlocks) over all timed unlocks, from the stored totals
+    when the catalogue has them."""
+    stored = t.given("daily_totals")
+    if stored is not None:
+        return stored.filter(F.col("unlocks") > 0).select("user_id", "day", "unlocks")
     return (timed_unlocks(t).groupBy("user_id", F.to_date("unlocked_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("unlocks")))
 
@@ -291,12 +296,12 @@ general_stats_job = table_job(general_stats)
 rarity_breakdown_job = table_job(rarity_breakdown)
 game_rarity_points_job = table_job(game_rarity_points)
 completion_histogram_job = table_job(completion_histogram)
-unlock_progression_job = table_job(unlock_progression)
+unlock_progression_job = on_stored_totals(unlock_progression)
 points_progression_job = table_job(points_progression)
-best_periods_job = table_job(best_periods)
+best_periods_job = on_stored_totals(best_periods)
 year_series_job = table_job(year_series)
 on_this_day_job = table_job(on_this_day)
-longest_streak_job = table_job(longest_streak)
+longest_streak_job = on_stored_totals(longest_streak)
 user_statistics_report_job = table_job(user_statistics_report)
 platform_top_games_job = table_job(platform_top_games)
 sync_health_job = table_job(sync_health)

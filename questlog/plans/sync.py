@@ -130,7 +130,7 @@ def merge_achievements(t: Tables) -> DataFrame:
     return next_achievements(t).drop("created_seq")
 
 
-def _unlock_winners(stg: DataFrame, games: DataFrame, achievements: DataFrame) -> DataFrame:
+def unlock_winners(stg: DataFrame, games: DataFrame, achievements: DataFrame) -> DataFrame:
     """Winning staged unlock state per (account, achievement id)."""
     ach = achievements.select(F.col("id").alias("achievement_id"), "platform_game_id", "platform_ach_id")
     staged = (_mapped_staged_achievements(stg, games)
@@ -146,7 +146,7 @@ def next_user_achievements(t: Tables, games: DataFrame | None = None,
     games = t.platform_games if games is None else games
     achievements = t.achievements if achievements is None else achievements
     key = ["linked_account_id", "achievement_id"]
-    winners = _unlock_winners(t.stg_achievements, games, achievements)
+    winners = unlock_winners(t.stg_achievements, games, achievements)
     kept = t.user_achievements.join(winners.select(*key), key, "left_anti")
     cols = [f.name for f in SCHEMAS["user_achievements"]]
     return kept.select(*cols).unionByName(winners.select(*cols))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from questlog.plans import (accounts, activity, awards, connect, dedupe, enrich, guides, leaderboard, library,
+from questlog.plans import (accounts, activity, awards, connect, daily, dedupe, enrich, guides, leaderboard, library,
                             matching, rebuild, statistics, sync)
 from questlog.sources import html, landed
 from questlog.streaming import feeds, incremental, unlock_state
@@ -15,7 +15,7 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    modules = [leaderboard, statistics, activity, library, sync, accounts, connect, enrich, guides, dedupe, awards, matching,
+    modules = [leaderboard, statistics, activity, library, sync, accounts, connect, daily, enrich, guides, dedupe, awards, matching,
                rebuild, landed, html, feeds, unlock_state, incremental]
     out: dict[str, Job] = {}
     for module in modules:

@@ -109,6 +109,10 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, merged, self.data_dir)
 
+    def given(self, name: str) -> DataFrame | None:
+        """A derived table handed in with :meth:`with_frames`, if there is one."""
+        return self._frames.get(name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

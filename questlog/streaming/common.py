@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -123,12 +123,20 @@ class BucketedUpsertSink:
         paths = [f"{self.path}/batch={holder}/bucket={bucket}" for bucket, holder in sorted(holders.items())]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def read(self) -> DataFrame | None:
-        return self._rows(self._holders())
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The table, by default as the last batch left it; None while it is empty."""
+        return self._rows(self._holders(before))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def held_for(self, rows: DataFrame, before: int) -> DataFrame | None:
+        """The part of the table before a batch that may hold the keys of ``rows``."""
+        touched = {row.bucket for row in rows.select(self._bucket().alias("bucket")).distinct().collect()}
+        return self._rows({bucket: holder for bucket, holder in self._holders(before).items() if bucket in touched})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        keyed = batch.withColumn("bucket", bucket).persist()
+        keyed = batch.withColumn("bucket", self._bucket()).persist()
         try:
             # At most ``buckets`` values: the bucket ids this batch touches.
             touched = [row.bucket for row in keyed.select("bucket").distinct().collect()]
@@ -138,7 +146,7 @@ class BucketedUpsertSink:
             current = self._rows({number: holders[number] for number in touched if number in holders})
             merged = keyed
             if current is not None:
-                merged = current.join(keyed.select(*self.keys), self.keys, "left_anti").withColumn("bucket", bucket).unionByName(keyed)
+                merged = current.join(keyed.select(*self.keys), self.keys, "left_anti").withColumn("bucket", self._bucket()).unionByName(keyed)
             (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{self.path}/batch={batch_id}"))
             holders.update(dict.fromkeys(touched, batch_id))

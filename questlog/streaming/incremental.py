@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from questlog.plans import sync
 from questlog.sources import landed
+from questlog.plans.daily import DailyTotals, day_changes
 from questlog.sources.model import SCHEMAS, Tables
 from questlog.sources.store import TableStore
 from questlog.streaming.common import follow, table_stream
@@ -91,7 +92,12 @@ class _RoundWriter:
         staged.publish(version, {"stg_games": landed.staged_games(t),
                                  "stg_achievements": landed.staged_achievements(t)})
         t = t.with_frames(**{name: staged.read(name, version) for name in ("stg_games", "stg_achievements")})
-        self.store.publish(version, sync_round(t, batch_id))
+        tables = sync_round(t, batch_id)
+        # Before the commit: a round that stops in between is applied again, which changes nothing here.
+        totals = DailyTotals(self.spark, f"{self.store.root}-days")
+        totals.start(self.base)
+        totals.apply(batch_id + 1, day_changes(t, tables["platform_games"], tables["achievements"]))
+        self.store.publish(version, tables)
 
 
 def incremental_sync_job(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
