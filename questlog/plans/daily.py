@@ -52,6 +52,10 @@ def day_changes(t: Tables, games: DataFrame | None = None, achievements: DataFra
     return _per_day(t, states, achievements)
 
 
+def _added(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    return totals.unionByName(changes).groupBy(*DAY).agg(F.sum("unlocks").alias("unlocks"), F.sum("points").alias("points"))
+
+
 class DailyTotals:
     """Stored totals under one folder, updated round by round.
 
@@ -61,7 +65,7 @@ class DailyTotals:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.table = BucketedUpsertSink(spark, f"{root}/totals", DAY, state_buckets(spark))
+        self.table = BucketedUpsertSink(spark, f"{root}/totals", DAY, state_buckets(spark), _added)
         self.spark = spark
 
     def start(self, t: Tables) -> None:
@@ -73,14 +77,7 @@ class DailyTotals:
         """Add a round's changes to the days they touch."""
         path = f"{self.root}/changes/{number:012d}"
         changes.write.mode("overwrite").parquet(path)
-        changes = self.spark.read.parquet(path)
-        held = self.table.held_for(changes, number)
-        if held is not None:
-            held = held.select(*DAY, F.col("unlocks").alias("held"), F.col("points").alias("held_points"))
-            changes = changes.join(held, DAY, "left").select(
-                *DAY, (F.col("unlocks") + F.coalesce("held", F.lit(0))).alias("unlocks"),
-                (F.col("points") + F.coalesce("held_points", F.lit(0))).alias("points"))
-        self.table(changes, number)
+        self.table(self.spark.read.parquet(path), number)
 
     def read(self, number: int) -> DataFrame:
         """Totals after a round, and the unlocks before it, of all days with an unlock in either."""

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from questlog.plans import (accounts, activity, awards, connect, daily, dedupe, enrich, guides, leaderboard, library,
                             matching, rebuild, statistics, sync)
 from questlog.sources import html, landed
-from questlog.streaming import feeds, incremental, unlock_state
+from questlog.streaming import announcements, feeds, incremental, unlock_state
 
 Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     modules = [leaderboard, statistics, activity, library, sync, accounts, connect, daily, enrich, guides, dedupe, awards, matching,
-               rebuild, landed, html, feeds, unlock_state, incremental]
+               rebuild, landed, html, feeds, unlock_state, announcements, incremental]
     out: dict[str, Job] = {}
     for module in modules:
         for attr in dir(module):

@@ -91,17 +91,20 @@ class BucketedUpsertSink:
     """``foreachBatch`` sink keeping one row per key in a table.
 
     The table is cut into hash buckets of the key. Each micro-batch writes only
-    the buckets its updated keys fall in, to a folder of its own: the bucket's
-    current rows minus the updated keys, plus the updated rows. A commit then
-    lists the folder that holds each bucket. Work per batch grows with the
-    batch, not with the table, and a batch that stops half-way leaves the
-    committed buckets as they were.
+    the buckets its keys fall in, to a folder of its own. A commit then lists
+    the folder that holds each bucket. Work per batch grows with the batch, not
+    with the table, and a batch that stops half-way leaves the committed
+    buckets as they were.
 
     A batch starts from the buckets committed before it, so applying it twice
-    gives the same table. Replaced buckets stay on disk.
+    gives the same table. Replaced buckets stay on disk. ``combine(current,
+    rows)`` makes the next rows of the touched buckets; by default updated keys
+    are replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int,
+                 combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None):
+        self.combine = combine or self.replaced
         self.spark = spark
         self.path = path
         self.keys = keys
@@ -130,10 +133,9 @@ class BucketedUpsertSink:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
-    def held_for(self, rows: DataFrame, before: int) -> DataFrame | None:
-        """The part of the table before a batch that may hold the keys of ``rows``."""
-        touched = {row.bucket for row in rows.select(self._bucket().alias("bucket")).distinct().collect()}
-        return self._rows({bucket: holder for bucket, holder in self._holders(before).items() if bucket in touched})
+    def replaced(self, current: DataFrame, rows: DataFrame) -> DataFrame:
+        """The current rows with those of updated keys replaced."""
+        return current.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("bucket", self._bucket()).persist()
@@ -144,9 +146,7 @@ class BucketedUpsertSink:
                 return
             holders = self._holders(batch_id)
             current = self._rows({number: holders[number] for number in touched if number in holders})
-            merged = keyed
-            if current is not None:
-                merged = current.join(keyed.select(*self.keys), self.keys, "left_anti").withColumn("bucket", self._bucket()).unionByName(keyed)
+            merged = keyed if current is None else self.combine(current, keyed.drop("bucket")).withColumn("bucket", self._bucket())
             (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{self.path}/batch={batch_id}"))
             holders.update(dict.fromkeys(touched, batch_id))
@@ -159,9 +159,9 @@ class BucketedUpsertSink:
 
 def state_buckets(spark: SparkSession) -> int:
     """Bucket count for a streaming state table: a few for each shuffle
-    partition, so that a small batch touches a small part. It is part of the state's location (see the jobs), so a
-    different count starts a fresh checkpoint and table instead of mixing
-    two bucketings of the same keys."""
+    partition, so that a small batch touches a small part. It is part of the
+    state's location (see the jobs), so a different count starts a fresh
+    checkpoint and table instead of mixing two bucketings of the same keys."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from questlog.sources.model import SCHEMAS
-from questlog.streaming import feeds, unlock_state
+from questlog.streaming import announcements, feeds, unlock_state
 from questlog.streaming.common import BucketedUpsertSink, stream_root
-from tests.builders import frame, ts
+from tests.builders import account, frame, ts
 
 
 def write_parts(spark, folder, name, parts):
@@ -116,3 +116,19 @@ def test_a_batch_stopped_while_writing_loses_no_row(spark, tmp_path, monkeypatch
     for _ in range(2):  # the batch is replayed, twice
         sink(batch((0, 7), (50, 7)), 1)
         assert rows_of(sink.read()) == [(0, 7), *((k, 0) for k in range(1, 20)), (50, 7)]
+
+
+@pytest.mark.parametrize("sizes", [[7], [1] * 7, [3, 4]])
+def test_any_split_announces_the_same_unlocks_once(spark, tmp_path, sizes):
+    rows = [stg(1, "A", "2024-01-05", True, "2024-01-04"), stg(1, "B", "2024-01-05", True, "2024-01-01"), stg(1, "C", "2024-01-05", False),
+            stg(1, "A", "2024-01-06", False), stg(1, "C", "2024-01-06", True, "2024-01-06"), stg(2, "A", "2024-01-06", True, "2024-01-05"),
+            stg(1, "A", "2024-01-05", True, "2024-01-04")]
+    folder = str(tmp_path)
+    frame(spark, "linked_accounts", [account(1, 7, last_synced_at=ts("2024-01-01")), account(2, 8)]).write.parquet(f"{folder}/linked_accounts.parquet")
+    for size in sizes:
+        part, rows = rows[:size], rows[size:]
+        write_parts(spark, folder, "stg_achievements", [part])
+        announced = announcements.stream_new_unlocks_job(spark, folder)  # each run is a restart
+    assert sorted((r.user_id, r.platform_ach_id, r.unlocked_at) for r in announced.collect()) == [
+        (7, "A", ts("2024-01-04")), (7, "C", ts("2024-01-06"))]
+    assert rows_of(announcements.stream_new_unlocks_job(spark, folder)) == rows_of(announced)
