@@ -9,6 +9,7 @@ from questlog.functions.rarity import rarity_tier
 from questlog.functions.text import contains_literal_ci, ilike_anywhere
 from questlog.operators.paging import page
 from questlog.plans.common import account_owner
+from questlog.plans.text_index import narrowed, on_text_index
 from questlog.sources.model import Tables, table_job
 
 # Sort orders by name: (column, direction, NULL placement).
@@ -109,6 +110,7 @@ def _owned_achievements(t: Tables) -> DataFrame:
 def search_achievements(t: Tables, q: str | None = None, platform: str | None = None,
                         unlocked: str | None = None, rarity: str | None = None) -> DataFrame:
     """Every achievement of each user's games with its unlock state, filtered."""
+    t = narrowed(t, q)
     games = t.platform_games.select(F.col("id").alias("platform_game_id"), "platform")
     if platform is not None:
         games = games.filter(F.col("platform") == platform)
@@ -165,6 +167,6 @@ def game_achievements(t: Tables, status: str | None = None, text: str | None = N
 filter_library_job = table_job(filter_library)
 library_view_job = table_job(library_view)
 library_page_job = table_job(library_page)
-search_achievements_job = table_job(search_achievements)
-search_page_job = table_job(search_page)
+search_achievements_job = on_text_index(search_achievements)
+search_page_job = on_text_index(search_page)
 game_achievements_job = table_job(game_achievements)

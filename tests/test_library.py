@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from questlog.plans import enrich, library as lib, statistics as st, sync
+from questlog.plans import enrich, library as lib, statistics as st, sync, text_index
 from tests.builders import account, achievement, game, library, tables, ts, unlock, user
 
 
@@ -128,3 +128,21 @@ def test_union_platforms_keeps_rows_of_enabled_known_accounts(spark):
     def found(**chosen):
         return sorted(r.account_id for r in sync.union_platforms(t, **chosen).collect())
     assert found() == [1, 1, 4] and found(user_id=7) == [1, 1] and found(account_id=4) == [4] and found(user_id=7, account_id=4) == []
+
+
+@pytest.fixture(scope="module")
+def texts(spark):
+    """Achievements with odd names: short, repeated letters, marks, wildcards, other scripts, none at all, very long."""
+    names = ["abc", "ab", "ABCabc", "a%c_d", "a\\bcd", "Straße ÉTÉ", "😀abc😀", "ab😀c", None, "", "İstanbul", "ΣΑΣ", "x" * 30_000 + "needle"]
+    rows = [achievement(k, 1) | {"name": name, "description": names[-k - 1] if k % 2 else None} for k, name in enumerate(names)]
+    t = tables(spark, linked_accounts=[account(1, 1)], platform_games=[game(1)], achievements=rows, user_games=[library(1, 1, 0, 9)])
+    return t, t.with_frames(achievement_letters=text_index.letter_index(t.achievements).persist())
+
+
+@pytest.mark.parametrize("q", ["abc", "ab", "", "%", "a%c", "bca", "a_c", "\\bc", "été", "abc😀", "😀", "b😀c", "i̇sta", "σας", "xneedle", "abcd", "\n"])
+def test_the_text_index_loses_no_match(texts, q):
+    plain, indexed = texts
+    expected = pairs(lib.search_achievements(plain, q=q), "achievement_id")
+    assert pairs(lib.search_achievements(indexed, q=q), "achievement_id") == expected
+    if len(q) > 2 and "%" not in q and "_" not in q and "😀" not in q:
+        assert text_index.narrowed(indexed, q).achievements.count() < plain.achievements.count()
