@@ -133,6 +133,12 @@ def write_archives(contents: DataFrame, folder: str) -> None:
     contents.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder)
 
 
+def priority(value: str) -> int:
+    """A header's number if it is a whole number of 64 bits, else the least of these."""
+    number = int(value) if re.fullmatch(r"-?[0-9]{1,19}", value) else -(1 << 63)
+    return number if -(1 << 63) <= number < 1 << 63 else -(1 << 63)
+
+
 def convert_archives(arc: DataFrame, folder: str, priority_field: str) -> None:
     """Write a WARC archive to the new ``folder`` for each ARC archive in ``arc``.
 
@@ -149,7 +155,7 @@ def convert_archives(arc: DataFrame, folder: str, priority_field: str) -> None:
                     rows.append({"path": path, "number": number, "record_id": record_id(path, number, record),
                                  "digest": hashlib.sha1(record.payload).hexdigest(),
                                  "payload_bytes": len(record.payload),
-                                 "priority": int(value) if re.fullmatch(r"-?[0-9]{1,18}", value) else -(1 << 63)})
+                                 "priority": priority(value)})
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([
                     ("path", pa.string()), ("number", pa.int32()), ("record_id", pa.string()),
                     ("digest", pa.string()), ("payload_bytes", pa.int64()), ("priority", pa.int64())]))

@@ -25,7 +25,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from questlog.llm.common import read_table, text_or_empty
@@ -47,7 +47,8 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "idiot proof"
 BASE_WEIGHT = 2.0
 #: Most labelled documents that the lexicon and the scale are fitted on.
 SAMPLE_DOCS = 8000
-SAMPLE_CHARS = 20_000
+#: Most characters of their whole texts together.
+SAMPLE_CHARS = 40_000_000
 WORD = re.compile(r"[^\W_]+")
 _FULL_WIDTH = {code: chr(code - 0xFEE0).lower() for code in range(0xFF01, 0xFF5F)}
 _FOLD = _FULL_WIDTH | {ord(a): b for a, b in HOMOGLYPHS.items()}
@@ -179,16 +180,19 @@ def fit(labelled: pd.DataFrame) -> Lexicon:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable, most: int = SAMPLE_DOCS,
                     chars: int = SAMPLE_CHARS) -> pd.DataFrame:
-    """At most ``most`` labelled documents, chosen by a hash of their id, to fit on.
+    """Labelled documents to fit on, chosen by a hash of their id, with whole texts.
 
-    ``usable`` is the condition on ``doc_id`` for rows whose label may be
-    seen. Only texts that the sample takes are cut to ``chars``; scoring reads
-    whole texts.
+    ``usable`` is the condition on ``doc_id`` for rows whose label may be seen.
+    The sample takes at most ``most`` documents and ends before its texts
+    exceed ``chars`` characters in total, but has one at least.
     """
     known = labels.where(F.col(label).isNotNull() & usable).select("doc_id", F.col(label).cast("int").alias(label))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", label).limit(most)
-    rows = docs.select("doc_id", F.substring(text_or_empty("text"), 1, chars).alias("text"))
-    return rows.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(most).toPandas()
+    rows = docs.select("doc_id", text_or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("text")]
+    before = F.sum(F.length("text")).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    return (rows.orderBy(*order).limit(most).withColumn("before", F.coalesce(before, F.lit(0)))
+            .where((F.col("before") == 0) | (F.col("before") + F.length("text") <= chars)).drop("before").toPandas())
 
 
 def toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -236,3 +236,22 @@ def test_empty_tables_give_empty_results(spark):
     assert fingerprint.fingerprints(none, 3).count() == 0
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
     assert toxicity.toxicity(none, toxicity.Lexicon({})).count() == 0
+
+
+def test_training_samples_hold_whole_texts(spark):
+    # Made-up insult far behind the start of a long text, for the test only.
+    long = sentence(1, 9000) + " you 1d1ot, scum!"
+    docs = spark.createDataFrame([(k, long if k % 2 else sentence(k, 50)) for k in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    every = F.lit(True)
+    sample = toxicity.labelled_sample(docs, labels, "toxic", every)
+    assert len(sample) == 40 and set(sample.text[sample.toxic == 1]) == {long}
+    assert len(toxicity.labelled_sample(docs, labels, "toxic", every, most=7)) == 7
+    few = toxicity.labelled_sample(docs, labels, "toxic", every, chars=3 * len(long))
+    assert 0 < few.text.str.len().sum() <= 3 * len(long)
+    assert len(toxicity.labelled_sample(docs, labels, "toxic", every, chars=1)) == 1
+
+
+def test_payloads_stay_with_the_largest_of_all_64_bit_numbers():
+    numbers = ["9223372036854775807", "9223372036854775806", "999999999999999999", "-5", "9223372036854775808", "", "x"]
+    assert [archives.priority(n) for n in numbers] == [2 ** 63 - 1, 2 ** 63 - 2, 10 ** 18 - 1, -5, -2 ** 63, -2 ** 63, -2 ** 63]
