@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from questlog.functions.numbers import stored_completion_pct
 from questlog.operators.latest import pick_max, pick_min
 from questlog.sources.model import SCHEMAS, Tables, table_job
-from questlog.sources.store import TableStore, dataset_root, fingerprint
+from questlog.sources.partitioned import PartitionedTable, parts_for
+from questlog.sources.store import TableStore, dataset_root, fingerprint, input_versions
 
 GAME_KEY = ["platform", "platform_app_id"]
 
@@ -77,22 +78,29 @@ def _game_ids(games: DataFrame) -> DataFrame:
     return games.select(F.col("id").alias("platform_game_id"), *GAME_KEY)
 
 
-def next_user_games(t: Tables, games: DataFrame | None = None) -> DataFrame:
-    """Next library: latest staged progress per key, deletes applied."""
-    games = t.platform_games if games is None else games
+LIBRARY_KEY = ["linked_account_id", "platform_game_id"]
+UNLOCK_KEY = ["linked_account_id", "achievement_id"]
+
+
+def library_changes(t: Tables, games: DataFrame) -> DataFrame:
+    """Latest staged progress per library entry, with ``is_delete``."""
     staged = (t.stg_games.join(_game_ids(games), GAME_KEY, "inner")
               .withColumnRenamed("account_id", "linked_account_id"))
-    key = ["linked_account_id", "platform_game_id"]
-    winners = pick_max(staged, key, ["fetched_at", "earned", "is_delete"],
+    winners = pick_max(staged, LIBRARY_KEY, ["fetched_at", "earned", "is_delete"],
                        ["is_delete", "playtime_minutes", "earned", "total", "last_played_at"])
-    upserts = winners.filter(~F.col("is_delete")).select(
-        *key, "playtime_minutes", F.col("earned").alias("earned_achievements"),
+    return winners.select(
+        *LIBRARY_KEY, "playtime_minutes", F.col("earned").alias("earned_achievements"),
         F.col("total").alias("total_achievements"),
         stored_completion_pct(F.col("earned"), F.col("total")).alias("completion_pct"),
-        "last_played_at")
-    kept = t.user_games.join(winners.select(*key), key, "left_anti")
+        "last_played_at", "is_delete")
+
+
+def next_user_games(t: Tables, games: DataFrame | None = None) -> DataFrame:
+    """Next library: latest staged progress per key, deletes applied."""
+    changes = library_changes(t, t.platform_games if games is None else games)
+    kept = t.user_games.join(changes.select(*LIBRARY_KEY), LIBRARY_KEY, "left_anti")
     cols = [f.name for f in SCHEMAS["user_games"]]
-    return kept.select(*cols).unionByName(upserts.select(*cols))
+    return kept.select(*cols).unionByName(changes.filter(~F.col("is_delete")).select(*cols))
 
 
 def merge_user_games(t: Tables) -> DataFrame:
@@ -328,11 +336,28 @@ def merge_games_job(spark, data_dir: str) -> DataFrame:
                       "store_id", "xbox_pfn", "igdb_id", "sgdb_cover_url", "hltb_main")
 
 
+def merge_round(spark, data_dir: str, t: Tables, table: str, key: list[str], changes: DataFrame,
+                *staged: DataFrame) -> DataFrame:
+    """Next version of a per-account table, which one staged round changes.
+
+    The current table is laid out in partitions by account once. A round then
+    reads and writes only the partitions of the accounts that it holds. Versions
+    follow from the input files, so a replay finds its result committed.
+    """
+    (current, size), *rounds = input_versions(getattr(t, table), *staged)
+    store = PartitionedTable(spark, dataset_root(spark, data_dir, f"parts/{table}"), SCHEMAS[table], key,
+                             ["linked_account_id"])
+    store.create(current, getattr(t, table), parts_for(size))
+    version = "-".join([current, *(mark for mark, _ in rounds)])
+    store.merge(version, current, changes)
+    return store.read(version)
+
+
 def merge_user_games_job(spark, data_dir: str) -> DataFrame:
     """Write the next library version and return it."""
     t = Tables.read(spark, data_dir)
-    return _write_and_read(spark, data_dir, "merge_user_games", "user_games", next_user_games(t),
-                           t.stg_games, t.user_games)
+    return merge_round(spark, data_dir, t, "user_games", LIBRARY_KEY, library_changes(t, t.platform_games),
+                       t.stg_games, t.platform_games)
 
 
 def merge_achievements_job(spark, data_dir: str) -> DataFrame:
@@ -346,8 +371,9 @@ def merge_unlocks_job(spark, data_dir: str) -> DataFrame:
     """Write the next unlock table version; the previous one stays until the
     new one is committed."""
     t = Tables.read(spark, data_dir)
-    return _write_and_read(spark, data_dir, "merge_unlocks", "user_achievements",
-                           next_user_achievements(t), t.stg_achievements, t.user_achievements)
+    changes = unlock_winners(t.stg_achievements, t.platform_games, t.achievements).withColumn("is_delete", F.lit(False))
+    return merge_round(spark, data_dir, t, "user_achievements", UNLOCK_KEY, changes,
+                       t.stg_achievements, t.platform_games, t.achievements)
 
 
 def apply_sync_outcomes_job(spark, data_dir: str) -> DataFrame:

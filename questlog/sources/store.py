@@ -119,3 +119,30 @@ def fingerprint(df: DataFrame) -> str:
     row = df.agg(F.count(F.lit(1)).alias("n"),
                  F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
     return hashlib.sha1(f"{row.n}:{row.h}".encode()).hexdigest()[:16]
+
+
+def input_versions(*frames: DataFrame) -> list[tuple[str, int]]:
+    """Identity and size in bytes of each frame's own table, all from one listing.
+
+    Unlike :func:`fingerprint`, other tables of the folder don't count. Frames
+    that no single table file or folder holds are identified by their content.
+    """
+    found = []
+    for df in frames:
+        try:
+            found.append({re.match(r".*?\.parquet(?=/|$)", path)[0] for path in df.inputFiles()})
+        except (AnalysisException, TypeError):
+            found.append(set())
+    places = sorted({place for own in found if len(own) == 1 for place in own})
+    if len(places) != len({place.rsplit("/", 1)[1] for place in places}):
+        places = []  # equal names in several folders
+    listed = {}
+    if places:
+        name = F.regexp_extract("path", r"/([^/]*\.parquet)(/|$)", 1)
+        files = (frames[0].sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(places)
+                 .select(name.alias("name"), "length", F.xxhash64("path", "length", "modificationTime").alias("mark")))
+        listed = {row.name: (hashlib.sha1(f"{row.n}:{row.h}".encode()).hexdigest()[:16], row.size) for row in
+                  files.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"),
+                                            F.sum(F.col("mark").cast("decimal(38,0)")).alias("h")).collect()}
+    names = [next(iter(own)).rsplit("/", 1)[1] if len(own) == 1 else "" for own in found]
+    return [listed.get(name) or (fingerprint(df), 0) for name, df in zip(names, frames, strict=True)]
