@@ -3,11 +3,11 @@
 Documents with equal shingle sets form a class; classes are compared. Shingles
 are hashed into groups. If two sets are similar, some groups hold the same
 shingles in both, so each class is listed under the content of its groups, and
-classes that meet there are candidates. Candidates are gathered; there, the
-counts per group are points in an R-tree. The overlap of two sets is at most
-the sum of the smaller counts, for a tree node that of its largest counts; pairs
-and nodes below the needed overlap are skipped, and the others are compared
-exactly. Pairs that are connected already need no comparison.
+classes that meet there are candidates. Of candidates, first only the counts per
+coordinate are gathered, as points in an R-tree. The overlap of two sets is at
+most the sum of the smaller counts, for a tree node that of its largest counts;
+pairs and nodes below the needed overlap are skipped. Texts are fetched for what
+is left, and compared exactly. Pairs that are connected already need no comparison.
 
 A list of very common shingles, taken from a bounded sample, only decides which
 shingles are grouped, never which documents are compared in the end.
@@ -34,12 +34,14 @@ from questlog.llm.shingles import mixed, shingle_sets
 SHARED, OF = 80, 100
 #: Sets up to this size are listed under single shingles.
 SMALL = 64
-COORDINATES = 32
+COORDINATES = 64
 LEAF = 64
 BLOCK_DOCS = 3000
 SAMPLE_DOCS = 4000
 COMMON_SHARE = 0.004
 ENTRIES_PER_PART = 1_000_000
+#: Bytes of a key within its part. The part's number adds to them, and more data have more parts.
+KEY_BYTES = 6
 NO_TEXTS = np.zeros(0, np.uint64)
 
 
@@ -106,6 +108,17 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
 
 
+def packed_keys(keys: np.ndarray, parts: int) -> bytes:
+    """Keys of one part without what the part's number says already."""
+    return (keys // np.uint64(parts)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    keys = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, KEY_BYTES)
+    return keys.view("<u8").ravel()
+
+
 def _listed(common: np.ndarray, parts: int):
     """Each task joins what meets within it, and passes on one entry per key."""
     def entries(keys: list[np.ndarray], ids: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +135,7 @@ def _listed(common: np.ndarray, parts: int):
         used = np.flatnonzero(np.diff(bounds))
         yield pa.record_batch({
             "part": pa.array(used, pa.int64()),
-            "keys": pa.array([key[order[bounds[k]:bounds[k + 1]]].tobytes() for k in used], pa.binary()),
+            "keys": pa.array([packed_keys(key[order[bounds[k]:bounds[k + 1]]], parts) for k in used], pa.binary()),
             "ids": pa.array([own[order[bounds[k]:bounds[k + 1]]].tobytes() for k in used], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,31 +154,49 @@ def _listed(common: np.ndarray, parts: int):
 
 
 def _met(rows: pa.Table) -> pa.Table:
-    keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64)
+    keys = unpacked_keys(b"".join(rows["keys"].to_pylist()))
     _, own, least = _runs(keys, np.frombuffer(b"".join(rows["ids"].to_pylist()), np.int64))
     pairs = _pairs(own, least)
     return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
 
-def link_sets(sets: list[np.ndarray]) -> list[int]:
-    """For each set, the number of the first one that it is connected with.
+def count_vector(own: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall to each coordinate."""
+    return np.bincount((own >> np.uint64(40)).astype(np.int64) % COORDINATES, minlength=COORDINATES)
+
+
+def packed_counts(own: np.ndarray) -> bytes:
+    """A count vector in one byte each if all counts fit, else in four."""
+    counts = count_vector(own)
+    return counts.astype("u1" if counts.max() < 256 else "<u4").tobytes()
 
-    Sets are indexed by counts per coordinate, in leaves of sets of like size.
+
+def within_bound(points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """``k`` and points before it whose sets may be similar to that of ``k``.
+
+    ``points`` are count vectors by rising sum, the size of the set. They are
+    indexed in leaves under the largest counts of each.
     """
-    order = sorted(range(len(sets)), key=lambda k: len(sets[k]))
-    sizes = np.array([len(sets[k]) for k in order])
-    points = np.stack([np.bincount((sets[k] >> np.uint64(40)).astype(np.int64) % COORDINATES, minlength=COORDINATES)
-                       for k in order]).astype(np.int32)
-    tops = np.stack([points[at:at + LEAF].max(axis=0) for at in range(0, len(order), LEAF)])
-    roots = np.arange(len(order))
-    for k in range(1, len(order)):
+    sizes = points.sum(axis=1)
+    tops = np.stack([points[at:at + LEAF].max(axis=0) for at in range(0, len(points), LEAF)])
+    for k in range(1, len(points)):
         first = int(np.searchsorted(sizes, -(-int(sizes[k]) * SHARED // OF)))
         leaves = np.arange(first // LEAF, (k - 1) // LEAF + 1)
         leaves = leaves[np.minimum(tops[leaves], points[k]).sum(axis=1) * OF >= sizes[k] * SHARED]
         for leaf in leaves.tolist():
             own = np.arange(max(first, leaf * LEAF), min(k, leaf * LEAF + LEAF))
             bound = np.minimum(points[own], points[k]).sum(axis=1)
-            own = own[(bound * (OF + SHARED) >= (sizes[own] + sizes[k]) * SHARED) & (roots[own] != roots[k])]
+            yield k, own[bound * (OF + SHARED) >= (sizes[own] + sizes[k]) * SHARED]
+
+
+def link_sets(sets: list[np.ndarray]) -> list[int]:
+    """For each set, the number of the first one that it is connected with."""
+    order = sorted(range(len(sets)), key=lambda k: len(sets[k]))
+    sizes = np.array([len(sets[k]) for k in order])
+    roots = np.arange(len(order))
+    if len(order) > 1:
+        for k, own in within_bound(np.stack([count_vector(sets[k]) for k in order])):
+            own = own[roots[own] != roots[k]]
             while len(own):
                 j = int(own[0])
                 both = len(np.intersect1d(sets[order[j]], sets[order[k]], assume_unique=True))
@@ -176,15 +207,35 @@ def link_sets(sets: list[np.ndarray]) -> list[int]:
     return [order[root] for _, root in sorted(zip(order, roots.tolist(), strict=True))]
 
 
+def _blocks(rows: pa.Table) -> Iterator[np.ndarray]:
+    """Row numbers of each block, one for each id."""
+    blocks, ids = np.array(rows["block"].to_pylist()), rows["id"].to_numpy()
+    order = np.argsort(blocks, kind="stable")
+    starts = np.flatnonzero(np.r_[True, blocks[order][1:] != blocks[order][:-1]])
+    for own in np.split(order, starts[1:]):
+        yield own[np.unique(ids[own], return_index=True)[1]]
+
+
+def _unsettled(rows: pa.Table) -> pa.Table:
+    """The rows whose count vector allows a link within their block."""
+    kept = []
+    for own in _blocks(rows):
+        points = np.stack([np.frombuffer(counts, "u1" if len(counts) == COORDINATES else "<u4").astype(np.int64)
+                           for counts in rows["counts"].take(pa.array(own)).to_pylist()])
+        order = np.argsort(points.sum(axis=1), kind="stable")
+        linked = np.zeros(len(own), bool)
+        for k, others in within_bound(points[order]):
+            linked[others] = True
+            linked[k] |= len(others) > 0
+        kept.append(own[order[linked]])
+    return rows.take(pa.array(np.concatenate(kept))).drop_columns("counts")
+
+
 def _linked(rows: pa.Table) -> pa.Table:
     """Links within each block of the rows, as stars."""
-    blocks = np.array(rows["block"].to_pylist())
     ids = rows["id"].to_numpy()
-    order = np.argsort(blocks, kind="stable")
-    starts = np.flatnonzero(np.r_[True, blocks[order][1:] != blocks[order][:-1]])
     pairs = []
-    for own in np.split(order, starts[1:]):
-        own = own[np.unique(ids[own], return_index=True)[1]]
+    for own in _blocks(rows):
         roots = link_sets(list(shingle_sets(rows["text"].take(pa.array(own)).to_pylist())))
         pairs.append(_pairs(ids[own], ids[own][roots]))
     both = np.concatenate(pairs)
@@ -238,14 +289,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids = [], []
+            sizes, ids, counts = [], [], []
             for own in shingle_sets(batch["text"].to_pylist()):
                 sizes.append(len(own))
                 ids.append(set_id(own))
+                counts.append(packed_counts(own))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
-                                   "id": pa.array(ids, pa.int64())})
+                                   "id": pa.array(ids, pa.int64()), "counts": pa.array(counts, pa.binary())})
 
-    sets = written(rows.mapInArrow(measured, "doc_id long, n_shingles long, id long"), "shingle-sets")
+    sets = written(rows.mapInArrow(measured, "doc_id long, n_shingles long, id long, counts binary"), "shingle-sets")
     shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shingles // (4 * ENTRIES_PER_PART))
     met = (rows.mapInArrow(_listed(common, parts), "part long, keys binary, ids binary")
@@ -259,7 +311,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     small = members.where(F.col("members") <= BLOCK_DOCS).select(
         F.pmod(F.xxhash64("root"), F.lit(max(1, number // 300))).cast("string").alias("task"),
         F.col("root").cast("string").alias("block"), "doc_id", "id")
-    links = _compare(rows, small)
+    # Count vectors are compared first; only what they leave open needs its text.
+    small = small.join(sets.select("doc_id", "id", "counts"), ["doc_id", "id"]).select(*small.columns, "counts")
+    unsettled = small.groupBy("task").applyInArrow(_unsettled, "task string, block string, doc_id long, id long")
+    links = _compare(rows, written(unsettled, "unsettled"))
     if (largest or 0) > BLOCK_DOCS:
         links = links.unionByName(_compare_large(rows, members.where(F.col("members") > BLOCK_DOCS)))
     found = components(links).withColumnRenamed("node", "id")
