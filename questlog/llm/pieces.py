@@ -26,7 +26,8 @@ from questlog.llm.tokens import tokenizer_file
 
 MARK = "\u2581"
 #: Stands for a mark that the text itself holds; such a character has no piece.
-OWN_MARK = "\U0010ffff"
+#: A lone surrogate, as no text can hold one.
+OWN_MARK = "\ud800"
 WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 #: Score of a character written as bytes, below that of any useful piece.
 BYTES_SCORE = -1e10
@@ -40,13 +41,16 @@ class PieceCoder:
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.pieces = [model.id_to_piece(k) for k in range(model.get_piece_size())]
-        self.bytes = {k: int(self.pieces[k][3:5], 16) for k in range(len(self.pieces)) if model.is_byte(k)}
-        self.byte_ids = {value: k for k, value in self.bytes.items()}
+        pieces = [model.id_to_piece(k) for k in range(model.get_piece_size())]
+        self.byte_ids = {int(piece[3:5], 16): k for k, piece in enumerate(pieces) if model.is_byte(k)}
+        #: The bytes that each piece stands for.
+        self.spelled = [piece.replace(MARK, " ").encode() for piece in pieces]
+        for value, k in self.byte_ids.items():
+            self.spelled[k] = bytes([value])
         #: A trie of dictionaries; under the empty text, a node has its piece's score and id.
         self.trie: dict = {}
-        for k, piece in enumerate(self.pieces):
-            if not (model.is_control(k) or model.is_unknown(k) or model.is_unused(k) or k in self.bytes):
+        for k, piece in enumerate(pieces):
+            if not (model.is_control(k) or model.is_unknown(k) or model.is_unused(k) or model.is_byte(k)):
                 node = self.trie
                 for char in piece:
                     node = node.setdefault(char, {})
@@ -98,8 +102,7 @@ class PieceCoder:
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode`` was given."""
-        parts = (bytes([self.bytes[k]]) if k in self.bytes else self.pieces[k].replace(MARK, " ").encode() for k in ids)
-        return b"".join(parts).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 def coder(path: str) -> PieceCoder:
