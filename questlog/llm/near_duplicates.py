@@ -1,24 +1,25 @@
 """Similarity join of documents on word shingles through count vectors.
 
-Documents with equal shingle sets form a class; classes are compared. Shingles
-are hashed into groups. If two sets are similar, some groups hold the same
-shingles in both, so each class is listed under the content of its groups, and
-classes that meet there are candidates. Of candidates, first only the counts per
-coordinate are gathered, as points in an R-tree. The overlap of two sets is at
-most the sum of the smaller counts, for a tree node that of its largest counts;
-pairs and nodes below the needed overlap are skipped. Texts are fetched for what
-is left, and compared exactly. Pairs that are connected already need no comparison.
-
-A list of very common shingles, taken from a bounded sample, only decides which
-shingles are grouped, never which documents are compared in the end.
-
-A group of candidates above ``BLOCK_DOCS`` is cut into blocks that share one
-document. What isn't linked with that document is then compared with every block.
+Documents with equal shingle sets form a class; classes are compared. Each class
+is listed under a fixed number of keys, whatever its size, and classes that meet
+under one are candidates. Of candidates, first only the counts per coordinate are
+gathered, as points in an R-tree. The overlap of two sets is at most the sum of
+the smaller counts, for a tree node that of its largest counts; pairs and nodes
+below the needed overlap are skipped. What this leaves connected forms a block.
+Texts are fetched for blocks of more than one class, once, and compared exactly.
+Pairs that are connected already need no comparison.
+
+Small sets are listed under their rarest shingles, by counts over all documents,
+so that similar ones always meet. Larger sets are listed under ``BANDS`` keys of
+``BAND_HASHES`` minimum hashes each. Of pairs with the least similarity that
+counts, fewer than one in 10^10 share no key.
+
+A block above ``BLOCK_DOCS`` is cut into parts that share one document. What isn't
+linked with that document is then compared with every part.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm.common import read_table, text_or_empty, written
+from questlog.llm.common import likely_rows, read_table, text_or_empty, written
 from questlog.llm.components import components
 from questlog.llm.shingles import mixed, shingle_sets
 
@@ -34,59 +35,59 @@ from questlog.llm.shingles import mixed, shingle_sets
 SHARED, OF = 80, 100
 #: Sets up to this size are listed under single shingles.
 SMALL = 64
+BANDS, BAND_HASHES = 48, 4
 COORDINATES = 64
 LEAF = 64
 BLOCK_DOCS = 3000
-SAMPLE_DOCS = 4000
 COMMON_SHARE = 0.004
 ENTRIES_PER_PART = 1_000_000
 #: Bytes of a key within its part. The part's number adds to them, and more data have more parts.
 KEY_BYTES = 6
 NO_TEXTS = np.zeros(0, np.uint64)
+_random = np.random.default_rng(80)
+FLIPS, FACTORS = _random.integers(0, 1 << 32, (2, BANDS * BAND_HASHES, 1), dtype=np.uint32)
+FACTORS |= np.uint32(1)
+PLACES = _random.integers(0, 1 << 63, BAND_HASHES, dtype=np.uint64) | np.uint64(1)
 
 
-def common_shingles(docs: DataFrame, total: int) -> np.ndarray:
-    """Shingles in more than ``COMMON_SHARE`` of about ``SAMPLE_DOCS`` documents."""
-    sample = docs.select("text").sample(min(1.0, SAMPLE_DOCS / max(total, 1)), 5).limit(2 * SAMPLE_DOCS).toPandas()
-    sets = list({own.tobytes(): own for own in shingle_sets(sample["text"].tolist())}.values())
-    if not sets:
-        return NO_TEXTS
-    values, counts = np.unique(np.concatenate(sets), return_counts=True)
-    return values[counts > max(8, COMMON_SHARE * len(sets))]
+def common_shingles(sets: DataFrame) -> np.ndarray:
+    """Shingles in more than ``COMMON_SHARE`` of all different small sets.
 
+    ``sets`` has ``id, small``, the packed shingles of a small set or null. The
+    share bounds how many there are.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, counts = np.unique(np.frombuffer(b"".join(batch["small"].to_pylist()), np.int64), return_counts=True)
+            yield pa.record_batch({"shingle": pa.array(values), "n": pa.array(counts, pa.int64())})
 
-def groups_for(largest: int) -> int:
-    """Groups for sets up to this size: more than the shingles in which similar
-    ones can differ, or as many as leave 24 groups equal on average."""
-    differ = 2 * largest * (OF - SHARED) // (OF + SHARED)
-    enough = next((g for g in range(64, differ + 1, 16) if g * math.exp(-differ / g) >= 24), differ + 1)
-    return min(enough, differ + 1)
+    different = sets.where("small is not null").select("id", "small").dropDuplicates(["id"])
+    number = different.count()
+    found = (different.select("small").mapInArrow(counted, "shingle long, n long").groupBy("shingle")
+             .agg(F.sum("n").alias("n")).where(F.col("n") > max(8, COMMON_SHARE * number)).select("shingle").toPandas())
+    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-GROUPS = {band: groups_for(SMALL << (band + 1)) for band in range(26)}
+def is_small(own: np.ndarray) -> bool:
+    """Whether a set may be similar to one of at most ``SMALL`` shingles."""
+    return 0 < len(own) <= SMALL * OF // SHARED
 
 
 def signatures(own: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Keys under which a set is listed; similar sets share one."""
-    is_common = np.isin(own, common)
-    rare = own[~is_common]
     out = []
-    if len(own) <= SMALL * OF // SHARED:
+    if is_small(own):
         # Similar sets share a shingle among the first ones of any fixed order.
         first = len(own) - -(-len(own) * SHARED // OF) + 1
-        out.append(mixed(np.concatenate([rare, own[is_common]])[:first] + np.uint64(1)))
+        is_common = np.isin(own, common)
+        out.append(mixed(np.concatenate([own[~is_common], own[is_common]])[:first] + np.uint64(1)))
     if len(own) > SMALL:
-        band = max(0, (len(own) - 1) // SMALL).bit_length() - 1
-        bands = [band] + [band + 1] * (len(own) * OF > (SMALL << (band + 1)) * SHARED)
-        kinds = [(2, rare)] * (10 * len(rare) >= 4 * len(own)) + [(3, own)] * (10 * len(rare) <= 7 * len(own))
-        for kind, chosen in kinds:
-            spread = mixed(chosen + np.uint64(kind))
-            for number in bands:
-                group = (spread >> np.uint64(20)) % np.uint64(GROUPS[number])
-                order = np.argsort(group)
-                starts = np.flatnonzero(np.r_[True, np.diff(group[order].astype(np.int64)) != 0])
-                sums = np.add.reduceat(spread[order], starts)
-                out.append(mixed(sums + mixed(group[order][starts] * np.uint64(64) + np.uint64(number))))
+        least = np.full((BANDS * BAND_HASHES, 1), 0xFFFFFFFF, np.uint32)
+        for at in range(0, len(own), 4096):
+            some = (own[at:at + 4096] >> np.uint64(32)).astype(np.uint32)
+            least = np.minimum(least, ((some ^ FLIPS) * FACTORS).min(axis=1, keepdims=True))
+        bands = (mixed(least.astype(np.uint64)).reshape(BANDS, BAND_HASHES) * PLACES).sum(axis=1, dtype=np.uint64)
+        out.append(mixed(bands + np.arange(2, BANDS + 2, dtype=np.uint64)))
     return np.concatenate(out) if out else NO_TEXTS
 
 
@@ -216,19 +217,22 @@ def _blocks(rows: pa.Table) -> Iterator[np.ndarray]:
         yield own[np.unique(ids[own], return_index=True)[1]]
 
 
-def _unsettled(rows: pa.Table) -> pa.Table:
-    """The rows whose count vector allows a link within their block."""
-    kept = []
+def _possible(rows: pa.Table) -> pa.Table:
+    """What the count vectors of each block may connect, as stars."""
+    ids = rows["id"].to_numpy()
+    pairs = []
     for own in _blocks(rows):
         points = np.stack([np.frombuffer(counts, "u1" if len(counts) == COORDINATES else "<u4").astype(np.int64)
                            for counts in rows["counts"].take(pa.array(own)).to_pylist()])
         order = np.argsort(points.sum(axis=1), kind="stable")
-        linked = np.zeros(len(own), bool)
+        roots = np.arange(len(own))
         for k, others in within_bound(points[order]):
-            linked[others] = True
-            linked[k] |= len(others) > 0
-        kept.append(own[order[linked]])
-    return rows.take(pa.array(np.concatenate(kept))).drop_columns("counts")
+            joined = np.unique(roots[others])
+            if len(joined) and (len(joined) > 1 or joined[0] != roots[k]):
+                roots[np.isin(roots, joined)] = roots[k]
+        pairs.append(_pairs(ids[own[order]], ids[own[order[roots]]]))
+    both = np.concatenate(pairs)
+    return pa.table({"a": pa.array(both[:, 0]), "b": pa.array(both[:, 1])})
 
 
 def _linked(rows: pa.Table) -> pa.Table:
@@ -242,6 +246,30 @@ def _linked(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(both[:, 0]), "b": pa.array(both[:, 1])})
 
 
+def _grouped(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The linked rows of ``classes`` with their group's ``root`` and number of ``members``."""
+    found = components(links)
+    sizes = found.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
+    return classes.join(found.withColumnRenamed("node", "id"), "id").join(sizes, "root")
+
+
+def _within_counts(candidates: DataFrame) -> DataFrame:
+    """Links that the count vectors of candidates allow.
+
+    Groups above ``BLOCK_DOCS`` are cut into chunks, and any two chunks meet.
+    """
+    chunks = F.ceil(F.col("members") * 2 / BLOCK_DOCS).cast("int")
+    large = (candidates.where(F.col("members") > BLOCK_DOCS).withColumn("chunks", chunks)
+             .withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))))
+    name = F.concat_ws("-", "root", F.least("chunk", "other"), F.greatest("chunk", "other"))
+    small = candidates.where(F.col("members") <= BLOCK_DOCS)
+    tasks = F.pmod(F.xxhash64("root"), F.lit(max(1, small.count() // BLOCK_DOCS))).cast("string")
+    blocks = small.select(tasks.alias("task"), F.col("root").cast("string").alias("block"), "id", "counts").unionByName(
+        large.select(name.alias("task"), name.alias("block"), "id", "counts"))
+    return blocks.groupBy("task").applyInArrow(_possible, "a long, b long")
+
+
 def _compare(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Links within the blocks of ``members`` (``task, block, doc_id, id``)."""
     texts = members.join(rows, "doc_id").select("task", "block", "id", "text")
@@ -284,41 +312,41 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Repeated rows stay and belong together; other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty("text").alias("text"))
-    total = docs.count()
-    common = common_shingles(rows, total)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, counts = [], [], []
+            sizes, ids, counts, small = [], [], [], []
             for own in shingle_sets(batch["text"].to_pylist()):
                 sizes.append(len(own))
                 ids.append(set_id(own))
                 counts.append(packed_counts(own))
+                small.append(own.tobytes() if is_small(own) else None)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
-                                   "id": pa.array(ids, pa.int64()), "counts": pa.array(counts, pa.binary())})
-
-    sets = written(rows.mapInArrow(measured, "doc_id long, n_shingles long, id long, counts binary"), "shingle-sets")
-    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shingles // (4 * ENTRIES_PER_PART))
+                                   "id": pa.array(ids, pa.int64()), "counts": pa.array(counts, pa.binary()),
+                                   "small": pa.array(small, pa.binary())})
+
+    sets = written(rows.mapInArrow(measured, "doc_id long, n_shingles long, id long, counts binary, small binary"),
+                   "shingle-sets")
+    common = common_shingles(sets)
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                sets.count() * BANDS // (2 * ENTRIES_PER_PART))
     met = (rows.mapInArrow(_listed(common, parts), "part long, keys binary, ids binary")
            .groupBy("part").applyInArrow(_met, "a long, b long"))
-    candidates = components(met)
     # One document stands for each class.
-    classes = sets.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    sizes = candidates.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
-    members = written(classes.join(candidates.withColumnRenamed("node", "id"), "id").join(sizes, "root"), "candidates")
+    classes = (sets.where("n_shingles > 0").groupBy("id")
+               .agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts")))
+    candidates = written(_grouped(classes, met), "candidates")
+    members = written(_grouped(candidates.select("doc_id", "id"), _within_counts(candidates)), "members")
+    texts = written(likely_rows(rows, members, "doc_id"), "texts")
     number, largest = members.agg(F.count(F.lit(1)), F.max("members")).first()
     small = members.where(F.col("members") <= BLOCK_DOCS).select(
         F.pmod(F.xxhash64("root"), F.lit(max(1, number // 300))).cast("string").alias("task"),
         F.col("root").cast("string").alias("block"), "doc_id", "id")
-    # Count vectors are compared first; only what they leave open needs its text.
-    small = small.join(sets.select("doc_id", "id", "counts"), ["doc_id", "id"]).select(*small.columns, "counts")
-    unsettled = small.groupBy("task").applyInArrow(_unsettled, "task string, block string, doc_id long, id long")
-    links = _compare(rows, written(unsettled, "unsettled"))
+    links = _compare(texts, small)
     if (largest or 0) > BLOCK_DOCS:
-        links = links.unionByName(_compare_large(rows, members.where(F.col("members") > BLOCK_DOCS)))
+        links = links.unionByName(_compare_large(texts, members.where(F.col("members") > BLOCK_DOCS)))
     found = components(links).withColumnRenamed("node", "id")
-    labelled = classes.join(found, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    labelled = classes.drop("counts").join(found, "id", "left").withColumn("root", F.coalesce("root", "id"))
     least = labelled.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     of_class = labelled.join(least, "root").select("id", "component_id")
     return sets.join(of_class, "id", "left").select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from questlog.llm import (archives, exact_dedup, fingerprint, near_duplicates, packing, pieces, quality, tokens,
                           toxicity, url_filter, wavelet)
-from questlog.llm.common import new_folder
+from questlog.llm.common import likely_rows, new_folder
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in ("n", "r", "st", "l")]
 
@@ -255,3 +255,28 @@ def test_training_samples_hold_whole_texts(spark):
 def test_payloads_stay_with_the_largest_of_all_64_bit_numbers():
     numbers = ["9223372036854775807", "9223372036854775806", "999999999999999999", "-5", "9223372036854775808", "", "x"]
     assert [archives.priority(n) for n in numbers] == [2 ** 63 - 1, 2 ** 63 - 2, 10 ** 18 - 1, -5, -2 ** 63, -2 ** 63, -2 ** 63]
+
+
+def test_likely_rows_keep_every_key(spark):
+    rows = spark.range(100_000).withColumn("text", F.col("id").cast("string"))
+    keys = spark.range(0, 100_000, 40)
+    kept = likely_rows(rows, keys, "id")
+    assert kept.columns == ["id", "text"] and kept.join(keys, "id").count() == keys.count()
+    assert kept.count() < 12_000
+    assert likely_rows(rows, keys.where("id < 0"), "id").count() == 0
+
+
+def test_common_shingles_are_counted_over_all_documents(spark):
+    # The frequent shingle is in one of 100 sets; every other one is in a single set.
+    sets = [np.array([7, 1000 + k] if k % 100 == 0 else [1000 + k], np.uint64) for k in range(20_000)]
+    rows = spark.createDataFrame([(k, own.tobytes()) for k, own in enumerate(sets)] * 2, "id long, small binary")
+    assert near_duplicates.common_shingles(rows).tolist() == [7]
+
+
+def test_number_of_keys_does_not_grow_with_a_set():
+    rng = np.random.default_rng(3)
+    for size in (100, 3000, 20_000):
+        own = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        keys = near_duplicates.signatures(own, near_duplicates.NO_TEXTS)
+        other = near_duplicates.signatures(own[size // 6:], near_duplicates.NO_TEXTS)
+        assert len(keys) == near_duplicates.BANDS and np.isin(other, keys).any()
