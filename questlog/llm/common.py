@@ -75,21 +75,6 @@ def join_per_key(rows: DataFrame, facts: DataFrame, key: str, copies: str) -> Da
     return rows.join(frequent, key).unionByName(others)
 
 
-def likely_rows(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` is in ``keys``, and about one in 16 others.
-
-    Filters wide rows before a join has to shuffle them. Two bytes per key are
-    broadcast, as bitmaps of hashed keys.
-    """
-    places = 16 * max(1, keys.count())
-    place = F.pmod(F.xxhash64(key), F.lit(places)) + 1
-    bucket, bit = F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place)
-    maps = keys.groupBy(bucket).agg(F.bitmap_construct_agg(bit).alias("_bits"))
-    octet = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (rows.withColumn("_bucket", bucket).join(F.broadcast(maps), "_bucket")
-            .where(F.getbit(octet, (bit % 8).cast("int")) == 1).select(rows.columns))
-
-
 def whole_number_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int, shift: int = 0,
                          largest: float = 2.0 ** 50) -> DataFrame:
     """``vec_id, x``: each entry c of a vector as the whole number

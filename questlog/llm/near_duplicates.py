@@ -27,9 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm.common import likely_rows, read_table, text_or_empty, written
+from questlog.llm.common import read_table, text_or_empty, written
 from questlog.llm.components import components
 from questlog.llm.shingles import mixed, shingle_sets
+from questlog.operators.likely import likely_rows
 
 #: Similarity of at least 80 in 100.
 SHARED, OF = 80, 100

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from questlog.functions.numbers import stored_completion_pct
 from questlog.operators.latest import pick_max, pick_min
+from questlog.operators.likely import likely_rows
 from questlog.sources.model import SCHEMAS, Tables, table_job
 from questlog.sources.partitioned import PartitionedTable, parts_for
 from questlog.sources.store import TableStore, dataset_root, fingerprint, input_versions
@@ -118,6 +119,9 @@ def next_achievements(t: Tables, games: DataFrame | None = None) -> DataFrame:
     staged = _mapped_staged_achievements(t.stg_achievements, games)
     key = ["platform_game_id", "platform_ach_id"]
     values = ["name", "description", "icon_url", "points", "rarity_pct"]
+    # Picking winners sorts whole descriptions, so rows that are not the latest of their key go first.
+    latest = staged.groupBy(*key).agg(F.max("fetched_at").alias("fetched_at"))
+    staged = likely_rows(staged, latest, *key, "fetched_at")
     winners = pick_max(staged, key, ["fetched_at", "account_id"], values).alias("s")
     cur = t.achievements.alias("c")
     has = F.col("s._present").isNotNull()

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from questlog.llm import (archives, exact_dedup, fingerprint, near_duplicates, packing, pieces, quality, tokens,
                           toxicity, url_filter, wavelet)
-from questlog.llm.common import likely_rows, new_folder
+from questlog.llm.common import new_folder
+from questlog.operators.likely import likely_rows
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in ("n", "r", "st", "l")]
 

@@ -159,3 +159,17 @@ def test_announcements_never_share_a_sequence_number(spark, tmp_path):
     assert sync.new_unlocks_job(spark, folder).count() == 1
     assert sorted(r.seq for r in sync.announced_events(spark, folder).collect()) == [1, 2]
     assert recent_unlocks_job(spark, folder, with_announced=True).count() == 2
+
+
+def test_older_definitions_are_dropped_before_winners_are_sorted(spark, monkeypatch):
+    given, pick = [], sync.pick_max
+
+    def seen(rows, *rest):
+        given.append(rows.count())
+        return pick(rows, *rest)
+    monkeypatch.setattr(sync, "pick_max", seen)
+    days = [f"2024-{month:02}-{day:02}" for month in range(1, 13) for day in range(1, 29)]
+    t = tables(spark, platform_games=[game(1)], achievements=[],
+               stg_achievements=[stg_ach(10, 1, ach, day, name=day) for ach in ("a", "b") for day in days])
+    assert {(r.platform_ach_id, r.name) for r in sync.merge_achievements(t).collect()} == {("a", days[-1]), ("b", days[-1])}
+    assert len(given) == 1 and given[0] < len(days) / 2
