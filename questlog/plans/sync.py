@@ -258,11 +258,19 @@ def union_platforms(t: Tables, user_id: int | None = None, account_id: int | Non
                     "is_delete", "fetched_at"))
 
 
-def staged_round_report(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
+def staged_round_report(t: Tables, store: TableStore | None = None,
+                        version: str = "") -> tuple[DataFrame, dict[str, DataFrame]]:
     """Apply one staged round: the per-account change report and the next
-    versions of the four model tables it touches."""
+    versions of the four model tables it touches.
+
+    With a ``store``, both catalogues are written there first, uncommitted, and
+    what depends on them reads them instead of merging them again."""
     games = next_platform_games(t)
+    if store:
+        games = store.write("platform_games", version, games)
     achievements = next_achievements(t, games)
+    if store:
+        achievements = store.write("achievements", version, achievements)
     library = next_user_games(t, games)
     unlocks = next_user_achievements(t, games, achievements)
 
@@ -315,8 +323,11 @@ def apply_staged_sync_job(spark, data_dir: str, round_id: str | None = None) ->
     store = TableStore(spark, dataset_root(spark, data_dir, "sync"))
     version = round_id or (fingerprint(t.stg_achievements) + fingerprint(t.stg_games))
     if not store.is_committed(version):
-        report, tables = staged_round_report(t)
-        store.publish(version, {"sync_report": report, **tables})
+        report, tables = staged_round_report(t, store, version)
+        for name in ("user_games", "user_achievements"):
+            store.write(name, version, tables[name])
+        store.write("sync_report", version, report)
+        store.commit(version, ["sync_report", *tables])
     return store.read("sync_report", version)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from questlog.functions.numbers import stored_completion_pct
 from questlog.plans import sync
 from questlog.sources.model import SCHEMAS
+from questlog.sources.store import TableStore
 from questlog.streaming.feeds import recent_unlocks_job
 from tests.builders import account, achievement, frame, game, library, tables, ts, unlock
 
@@ -173,3 +174,15 @@ def test_older_definitions_are_dropped_before_winners_are_sorted(spark, monkeypa
                stg_achievements=[stg_ach(10, 1, ach, day, name=day) for ach in ("a", "b") for day in days])
     assert {(r.platform_ach_id, r.name) for r in sync.merge_achievements(t).collect()} == {("a", days[-1]), ("b", days[-1])}
     assert len(given) == 1 and given[0] < len(days) / 2
+
+
+def test_a_round_reads_the_catalogues_that_it_wrote(spark, tmp_path):
+    t = tables(spark, platform_games=[game(1)], achievements=[], linked_accounts=[account(10, 1)], user_games=[],
+               user_achievements=[], stg_games=[stg_game(10, 1, "2024-01-01")],
+               stg_achievements=[stg_ach(10, 1, "a", "2024-01-01", at="2024-01-01")])
+    store = TableStore(spark, str(tmp_path))
+    report, written = sync.staged_round_report(t, store, "1")
+    assert not store.is_committed("1")
+    assert all(name in written["achievements"].inputFiles()[0] for name in (str(tmp_path), "achievements"))
+    assert [(r.achievements_staged, r.newly_unlocked) for r in report.collect()] == [(1, 1)]
+    assert written["user_achievements"].count() == 1
