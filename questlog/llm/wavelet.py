@@ -169,7 +169,7 @@ def _shards(tokenizer: str, end_id: int, shard_tokens: int):
             return pa.record_batch({"content": pa.array([content], pa.binary())})
 
         for batch in batches:
-            own = encoder(tokenizer).ids(value.as_py() for value in batch["text"])
+            own = encoder(tokenizer).ids(batch["text"])
             for doc_id, encoded in zip(batch["doc_id"].to_pylist(), own, strict=True):
                 ids.append(doc_id)
                 texts.append(encoded + end)
