@@ -29,6 +29,8 @@ from questlog.llm.common import read_table, text_or_empty, written
 from questlog.llm.tokens import encoder, tokenizer_file
 
 CAPACITY = 2048
+#: Bytes of ids that leave a task in one batch.
+BATCH_BYTES = 8_000_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
@@ -131,21 +133,27 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int
     ``start`` its document's tokens before it. A null text counts as empty; each
     document ends with ``end_id``. Columns but ``doc_id`` and ``text`` are ignored.
     """
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
+            ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = end_id.to_bytes(4, "little")
         for batch in batches:
-            rows = []
-            encoded = encoder(tokenizer).ids(text.as_py() for text in batch["text"])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+            rows, held = [], 0
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).ids(batch["text"]), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), own))
+                    held += len(own)
+                    if held >= BATCH_BYTES:
+                        yield table(rows)
+                        rows, held = [], 0
             if rows:
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                yield table(rows)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty("text").alias("text"))
     return rows.mapInArrow(cut, PIECE_SCHEMA)
