@@ -44,6 +44,10 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows whose texts are Python strings at the same time.
+SCORED_ROWS = 500
+
+
 def rows_scoring(docs: DataFrame, score: Callable[[list[str]], Sequence[float]], keep: Callable[[float], bool]) -> DataFrame:
     """The rows of ``docs`` whose ``text`` has a score to keep, with all columns.
 
@@ -51,8 +55,10 @@ def rows_scoring(docs: DataFrame, score: Callable[[list[str]], Sequence[float]],
     """
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = score([text or "" for text in batch["text"].to_pylist()])
-            yield batch.filter(pa.array([keep(value) for value in scores], pa.bool_()))
+            for at in range(0, batch.num_rows, SCORED_ROWS):
+                rows = batch.slice(at, SCORED_ROWS)
+                scores = score([text or "" for text in rows["text"].to_pylist()])
+                yield rows.filter(pa.array([keep(value) for value in scores], pa.bool_()))
     return docs.mapInArrow(chosen, docs.schema)
 
 

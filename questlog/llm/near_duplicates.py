@@ -143,7 +143,7 @@ def _listed(common: np.ndarray, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids, held = [], [], 0
         for batch in batches:
-            for own in shingle_sets(batch["text"].to_pylist()):
+            for own in shingle_sets(text.as_py() for text in batch["text"]):
                 keys.append(signatures(own, common))
                 ids.append(np.full(len(keys[-1]), set_id(own), np.int64))
                 held += len(keys[-1])
@@ -317,7 +317,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, ids, counts, small = [], [], [], []
-            for own in shingle_sets(batch["text"].to_pylist()):
+            for own in shingle_sets(text.as_py() for text in batch["text"]):
                 sizes.append(len(own))
                 ids.append(set_id(own))
                 counts.append(packed_counts(own))

@@ -29,8 +29,9 @@ from questlog.llm.common import read_table, text_or_empty, written
 from questlog.llm.tokens import encoder, tokenizer_file
 
 CAPACITY = 2048
-#: Bytes of ids that leave a task in one batch.
-BATCH_BYTES = 8_000_000
+#: Bytes of texts that are encoded at once, and of ids that leave a task in one batch.
+GROUP_BYTES = 4_000_000
+BATCH_BYTES = 4_000_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
@@ -143,7 +144,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows, held = [], 0
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).ids(batch["text"]), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).ids(batch["text"], GROUP_BYTES), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -60,7 +60,7 @@ def _group_sets(raw: list[bytes]) -> Iterator[np.ndarray]:
         first = end
 
 
-def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str]) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text.
 
     Words are runs of characters other than ASCII white space, A-Z lower-cased.

@@ -29,9 +29,9 @@ SIMPLE = f"^[{SPACE}]?[^{SPACE}](?s:.*[^{SPACE}])?$"
 #: letter U+0130, whose lower case ends in a combining mark.
 MARKED = f"^(?P<letters>[{SPACE}]?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<marks>[!-&(-/:-@\\[-`{{-~]+)$"
 JOINED_WORDS = 2000
-#: Bytes of words and their ids that a worker keeps, and of texts that it encodes at once.
-KEPT_BYTES = 96_000_000
+#: Bytes of texts that are encoded at once. Known words and their ids may take ``KEPT_GROUPS`` times as many.
 GROUP_BYTES = 16_000_000
+KEPT_GROUPS = 6
 
 _is_space = np.isin(np.arange(256), list(ASCII_SPACE.encode()))
 _wide = np.array([int.from_bytes(space.encode(), "big") for space in WIDE_SPACE])
@@ -72,13 +72,16 @@ class WordEncoder:
         self.words = pa.array([""], pa.large_string())
         self.known = pa.array([b""], pa.large_binary())
 
-    def ids(self, texts: pa.Array | Iterable[str]) -> Iterator[bytes]:
+    def ids(self, texts: pa.Array | Iterable[str], group_bytes: int = GROUP_BYTES) -> Iterator[bytes]:
+        """Smaller groups take less memory; larger ones need fewer lookups and keep more words."""
         if not isinstance(texts, pa.Array):
             texts = pa.array(list(texts), pa.large_string())
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-        groups = np.flatnonzero(np.diff(ends // GROUP_BYTES)) + 1
+        groups = np.flatnonzero(np.diff(ends // group_bytes)) + 1
         for first, last in zip([0, *groups.tolist()], [*groups.tolist(), len(texts)], strict=True):
             if last > first:
+                if self.words.nbytes + self.known.nbytes > KEPT_GROUPS * group_bytes:
+                    self._forget()
                 yield from self._group(texts[first:last].cast(pa.large_binary()))
 
     def _group(self, texts: pa.Array) -> Iterator[bytes]:
@@ -101,8 +104,6 @@ class WordEncoder:
         letters = pc.coalesce(pc.struct_field(marked, "letters"), words)
         marks = pc.fill_null(pc.struct_field(marked, "marks"), "")
         parts = pa.concat_arrays([letters, marks]).dictionary_encode()
-        if self.words.nbytes + self.known.nbytes > KEPT_BYTES:
-            self._forget()
         places = pc.index_in(parts.dictionary, self.words).fill_null(-1).to_numpy().copy()
         missing = np.flatnonzero(places < 0)
         new = parts.dictionary.take(pa.array(missing))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from questlog.llm import (archives, exact_dedup, fingerprint, near_duplicates, packing, pieces, quality, tokens,
                           toxicity, url_filter, wavelet)
-from questlog.llm.common import new_folder
+from questlog.llm.common import SCORED_ROWS, new_folder, rows_scoring
 from questlog.operators.likely import likely_rows
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in ("n", "r", "st", "l")]
@@ -281,3 +281,15 @@ def test_number_of_keys_does_not_grow_with_a_set():
         keys = near_duplicates.signatures(own, near_duplicates.NO_TEXTS)
         other = near_duplicates.signatures(own[size // 6:], near_duplicates.NO_TEXTS)
         assert len(keys) == near_duplicates.BANDS and np.isin(other, keys).any()
+
+
+def test_few_texts_are_held_while_they_are_scored(spark):
+    rows = spark.range(3 * SCORED_ROWS + 1, numPartitions=1).select(F.col("id"), F.col("id").cast("string").alias("text"))
+    most = SCORED_ROWS
+
+    def score(texts):
+        assert len(texts) <= most
+        return [float(text) for text in texts]
+
+    kept = rows_scoring(rows, score, lambda value: value % 2 == 0).collect()
+    assert [row.id for row in kept] == list(range(0, 3 * most + 1, 2))
