@@ -6,6 +6,8 @@ under one are candidates. Of candidates, first only the counts per coordinate ar
 gathered, as points in an R-tree. The overlap of two sets is at most the sum of
 the smaller counts, for a tree node that of its largest counts; pairs and nodes
 below the needed overlap are skipped. What this leaves connected forms a block.
+With more documents, chance meetings chain most of them into one group. Of a group
+above ``BLOCK_DOCS``, only sets that share a key themselves are compared.
 Texts are fetched for blocks of more than one class, once, and compared exactly.
 Pairs that are connected already need no comparison.
 
@@ -121,16 +123,23 @@ def unpacked_keys(data: bytes) -> np.ndarray:
     return keys.view("<u8").ravel()
 
 
-def _listed(common: np.ndarray, parts: int):
-    """Each task joins what meets within it, and passes on one entry per key."""
+def _joined(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One entry per key, and entries that connect what met under one."""
+    key, own, least = _runs(keys, ids)
+    joined = _pairs(own, least)
+    meeting = mixed(joined[:, 1].astype(np.uint64) + np.uint64(9))  # a key of the least one
+    first = own == least
+    heads = np.unique(joined[:, 1])
+    return (np.concatenate([key[first], meeting, mixed(heads.astype(np.uint64) + np.uint64(9))]),
+            np.concatenate([own[first], joined[:, 0], heads]))
+
+
+def _listed(common: np.ndarray, parts: int, join: bool = True):
+    """Keys and ids by part. Each task joins what meets within it, unless all entries are asked for."""
     def entries(keys: list[np.ndarray], ids: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        key, own, least = _runs(np.concatenate(keys), np.concatenate(ids))
-        joined = _pairs(own, least)
-        meeting = mixed(joined[:, 1].astype(np.uint64) + np.uint64(9))  # a key of the least one
-        first = own == least
-        heads = np.unique(joined[:, 1])
-        key = np.concatenate([key[first], meeting, mixed(heads.astype(np.uint64) + np.uint64(9))])
-        own = np.concatenate([own[first], joined[:, 0], heads])
+        key, own = np.concatenate(keys), np.concatenate(ids)
+        if join:
+            key, own = _joined(key, own)
         part = (key % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         bounds = np.searchsorted(part[order], np.arange(parts + 1))
@@ -162,6 +171,23 @@ def _met(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
 
+def _sharing(rows: pa.Table) -> pa.Table:
+    """The ids under each key that several have. Keys with equal ids give the same ``root``."""
+    keys = unpacked_keys(b"".join(rows["keys"].to_pylist()))
+    entries = np.stack([keys, np.frombuffer(b"".join(rows["ids"].to_pylist()), np.uint64)], axis=1)
+    entries = entries[np.lexsort((entries[:, 1], entries[:, 0]))]
+    entries = entries[np.r_[True, (entries[1:] != entries[:-1]).any(axis=1)]]
+    starts = np.flatnonzero(np.r_[True, entries[1:, 0] != entries[:-1, 0]])
+    members = np.diff(np.r_[starts, len(entries)])
+    roots = np.add.reduceat(mixed(entries[:, 1] + np.uint64(5)), starts)
+    once = np.zeros(len(starts), bool)
+    once[np.unique(roots, return_index=True)[1]] = True
+    kept = np.repeat(once & (members > 1), members)
+    return pa.table({"root": pa.array(np.repeat(roots, members)[kept].view(np.int64)),
+                     "members": pa.array(np.repeat(members, members)[kept]),
+                     "id": pa.array(entries[kept, 1].view(np.int64))})
+
+
 def count_vector(own: np.ndarray) -> np.ndarray:
     """How many shingles of a set fall to each coordinate."""
     return np.bincount((own >> np.uint64(40)).astype(np.int64) % COORDINATES, minlength=COORDINATES)
@@ -254,6 +280,16 @@ def _grouped(classes: DataFrame, links: DataFrame) -> DataFrame:
     return classes.join(found.withColumnRenamed("node", "id"), "id").join(sizes, "root")
 
 
+def _by_key(rows: DataFrame, crowd: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+    """``crowd`` in smaller groups: for each key, the sets listed under it.
+
+    A set is in at most as many groups as it has keys, however large the crowd.
+    """
+    shared = (likely_rows(rows, crowd, "doc_id").mapInArrow(_listed(common, parts, join=False), "part long, keys binary, ids binary")
+              .groupBy("part").applyInArrow(_sharing, "root long, members long, id long").distinct())
+    return crowd.select("id", "counts").join(shared, "id")
+
+
 def _within_counts(candidates: DataFrame) -> DataFrame:
     """Links that the count vectors of candidates allow.
 
@@ -337,7 +373,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     classes = (sets.where("n_shingles > 0").groupBy("id")
                .agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts")))
     candidates = written(_grouped(classes, met), "candidates")
-    members = written(_grouped(candidates.select("doc_id", "id"), _within_counts(candidates)), "members")
+    crowd = candidates.where(F.col("members") > BLOCK_DOCS)
+    if not crowd.isEmpty():
+        groups = written(_by_key(rows, crowd, common, parts), "key-groups").select("id", "counts", "root", "members")
+        possible = _within_counts(candidates.where(F.col("members") <= BLOCK_DOCS).select(groups.columns).unionByName(groups))
+    else:
+        possible = _within_counts(candidates)
+    members = written(_grouped(candidates.select("doc_id", "id"), possible), "members")
     texts = written(likely_rows(rows, members, "doc_id"), "texts")
     number, largest = members.agg(F.count(F.lit(1)), F.max("members")).first()
     small = members.where(F.col("members") <= BLOCK_DOCS).select(

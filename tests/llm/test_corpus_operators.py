@@ -88,6 +88,23 @@ def test_similar_documents_match_all_pairs(docs, monkeypatch):
             key: (len(sets[key]), root[key]) for key in texts}
 
 
+def test_chained_documents_are_compared_by_key(spark, monkeypatch):
+    """Texts made up for the test: each shares a passage with the next, and only the last two are similar."""
+    passages = [" ".join(f"w{k}x{n}" for n in range(30)) for k in range(201)]
+    texts = [f"{a} {b}" for a, b in zip(passages, passages[1:], strict=False)]
+    texts.append(texts[-1] + " more")
+    largest, within = [], near_duplicates._within_counts
+
+    def seen(candidates):
+        largest.append(candidates.agg(F.max("members")).first()[0])
+        return within(candidates)
+    monkeypatch.setattr(near_duplicates, "_within_counts", seen)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 20)
+    rows = near_duplicates.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in rows} == {k: min(k, 199) for k in range(201)}
+    assert largest[0] <= 20
+
+
 def test_token_files_hold_the_tokens(spark, docs):
     texts, folder, path = text_of(docs), new_folder(spark, "tokens"), tokens.tokenizer_file("byte_bpe_50k.json")
     wavelet.write_tokens(docs, folder, path, shard_tokens=100)
