@@ -6,6 +6,10 @@ The distinct words of a batch are sorted, which lists their trie depth first:
 what two neighbours have in common at the front was scored already, so only
 the rest of a word is. A word's pieces are those with the greatest sum of
 scores; a character without a piece becomes its UTF-8 bytes.
+
+The trie is read as an automaton. Its state after a character is the longest
+ending of the word so far that may still grow into a piece, so each character
+takes one step, and the state lists the pieces that end there.
 """
 
 from __future__ import annotations
@@ -36,6 +40,20 @@ KEPT_WORDS = 500_000
 _coders: dict[str, PieceCoder] = {}
 
 
+class State:
+    """Where the endings of a text lie in the trie, and the pieces among them."""
+
+    __slots__ = ("nodes", "pieces", "following")
+
+    def __init__(self, nodes: list[tuple[int, dict]]):
+        #: Length and trie node of each ending that starts a piece, longest first.
+        self.nodes = nodes
+        #: Length, score and id.
+        self.pieces = [(length, *node[""]) for length, node in nodes if "" in node]
+        #: States by next character, as far as they were needed.
+        self.following: dict[str, State] = {}
+
+
 class PieceCoder:
     """``encode(texts)`` and ``decode(ids)`` for one model file."""
 
@@ -55,33 +73,46 @@ class PieceCoder:
                 for char in piece:
                     node = node.setdefault(char, {})
                 node[""] = (model.get_score(k), k)
+        self.start = State([])
+        #: States by the trie node of their longest ending, which determines the others.
+        self.states: dict[int, State] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
+    def follow(self, state: State, char: str) -> State:
+        """The state after one more character."""
+        nodes = [(length + 1, node[char]) for length, node in (*state.nodes, (0, self.trie)) if char in node]
+        if not nodes:  # characters without a piece have no end, so they aren't remembered
+            return self.start
+        found = state.following[char] = self.states.setdefault(id(nodes[0][1]), State(nodes))
+        return found
+
     def _learn(self, words: Iterable[str]) -> None:
         """Score distinct words in sorted order, keeping the states of common prefixes."""
-        best, last = [0.0], [(0, -1)]  # by length: score, then start and piece of the last step
-        open_nodes: list[list[tuple[int, dict]]] = [[]]  # by length: vocabulary nodes that may go on
+        best, starts, last = [0.0], [0], [-1]  # by length: score, then start and id of the last piece
+        states = [self.start]  # by length
         before = ""
         for word in sorted(words):
             shared = 0
-            while shared < min(len(word), len(before)) and word[shared] == before[shared]:
+            for char, other in zip(word, before, strict=False):
+                if char != other:
+                    break
                 shared += 1
-            del best[shared + 1:], last[shared + 1:], open_nodes[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                char = word[end - 1]
-                score, step, going = best[end - 1] + BYTES_SCORE, (end - 1, -1), []
-                for start, node in chain(open_nodes[end - 1], ((end - 1, self.trie),)):
-                    if char in node:
-                        node = node[char]
-                        going.append((start, node))
-                        if "" in node and best[start] + node[""][0] > score:
-                            score, step = best[start] + node[""][0], (start, node[""][1])
+            del best[shared + 1:], starts[shared + 1:], last[shared + 1:], states[shared + 1:]
+            state = states[shared]
+            for end, char in enumerate(word[shared:], shared + 1):
+                state = state.following.get(char) or self.follow(state, char)
+                score, start, piece = best[end - 1] + BYTES_SCORE, end - 1, -1
+                for length, gain, k in state.pieces:
+                    total = best[end - length] + gain
+                    if total > score:
+                        score, start, piece = total, end - length, k
                 best.append(score)
-                last.append(step)
-                open_nodes.append(going)
+                starts.append(start)
+                last.append(piece)
+                states.append(state)
             ids, at = [], len(word)
             while at:
-                start, piece = last[at]
+                start, piece = starts[at], last[at]
                 if piece >= 0:
                     ids.append(piece)
                 else:
@@ -130,11 +161,11 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                ids = [own or [] for own in rows["ids"].to_pylist()]
+                ids = [np.array([] if own.values is None else own.values, "<u4") for own in rows["ids"]]
                 yield pa.record_batch({
                     "doc_id": rows["doc_id"], "n_pieces": pa.array(map(len, ids), pa.int64()),
-                    "ids_crc32": pa.array([zlib.crc32(np.array(own, "<u4").tobytes()) for own in ids], pa.int64()),
-                    "text": pa.array(map(coder(model).decode, ids), pa.string())})
+                    "ids_crc32": pa.array([zlib.crc32(own.tobytes()) for own in ids], pa.int64()),
+                    "text": pa.array([coder(model).decode(own.tolist()) for own in ids], pa.string())})
     return encoded.mapInArrow(run, "doc_id long, n_pieces long, ids_crc32 long, text string")
 
 

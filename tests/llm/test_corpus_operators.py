@@ -105,6 +105,20 @@ def test_chained_documents_are_compared_by_key(spark, monkeypatch):
     assert largest[0] <= 20
 
 
+def test_piece_states_hold_all_pieces_that_end_there():
+    coder = pieces.PieceCoder(tokens.tokenizer_file("piece_bpe_32k.model"))
+    text, state = "thethering \u4e00\U0010fffe tionthe", coder.start
+    for end, char in enumerate(text, 1):
+        state, expected = coder.follow(state, char), []
+        for at in range(end):
+            node = coder.trie
+            for step in text[at:end]:
+                node = node.get(step, {})
+            if "" in node:
+                expected.append((end - at, *node[""]))
+        assert state.pieces == expected
+
+
 def test_token_files_hold_the_tokens(spark, docs):
     texts, folder, path = text_of(docs), new_folder(spark, "tokens"), tokens.tokenizer_file("byte_bpe_50k.json")
     wavelet.write_tokens(docs, folder, path, shard_tokens=100)
